@@ -36,6 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)

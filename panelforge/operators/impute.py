@@ -154,10 +154,15 @@ def impute_neighbor_mean(df: DataFrame, col: str, entity: str, period: str, neig
     ``neighbors`` holds (target, neighbor) pairs.  Neighbours without a value
     are skipped; with none the gap stays.
     """
-    vals = df.filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), period, F.col(col).alias("_v"))
-    means = neighbors.select("target", "neighbor").join(vals, "neighbor").groupBy("target", period).agg(F.avg("_v").alias("_fill"))
-    out = df.join(means, (df[entity] == means["target"]) & (df[period] == means[period]), "left")
-    return out.select(*[F.coalesce(df[c], F.col("_fill")).alias(c) if c == col else df[c] for c in df.columns])
+    vals = df.filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), F.col(period).alias("_p"), F.col(col).alias("_v"))
+    means = (
+        neighbors.select("target", "neighbor")
+        .join(vals, "neighbor")
+        .groupBy(F.col("target").alias(entity), F.col("_p").alias(period))
+        .agg(F.avg("_v").alias("_fill"))
+    )
+    out = df.join(means, [entity, period], "left")
+    return out.select(*[F.coalesce(F.col(c), F.col("_fill")).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 def impute_neighbor_mode(df: DataFrame, col: str, entity: str, period: str, neighbors: DataFrame) -> DataFrame:
@@ -166,18 +171,18 @@ def impute_neighbor_mode(df: DataFrame, col: str, entity: str, period: str, neig
     ``neighbors`` holds (target, neighbor, rank); a tie goes to the value held
     by the nearest neighbour among the tied values.
     """
-    vals = df.filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), period, F.col(col).alias("_v"))
+    vals = df.filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), F.col(period).alias("_p"), F.col(col).alias("_v"))
     counted = (
         neighbors.select("target", "neighbor", "rank")
         .join(vals, "neighbor")
-        .groupBy("target", period, "_v")
+        .groupBy(F.col("target").alias(entity), F.col("_p").alias(period), "_v")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("rank").alias("_near"))
     )
-    best = counted.groupBy("target", period).agg(
+    best = counted.groupBy(entity, period).agg(
         F.min_by("_v", F.struct((-F.col("_n")).alias("n"), F.col("_near").alias("near"))).alias("_fill")
     )
-    out = df.join(best, (df[entity] == best["target"]) & (df[period] == best[period]), "left")
-    return out.select(*[F.coalesce(df[c], F.col("_fill")).alias(c) if c == col else df[c] for c in df.columns])
+    out = df.join(best, [entity, period], "left")
+    return out.select(*[F.coalesce(F.col(c), F.col("_fill")).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 def impute_group_mode(df: DataFrame, col: str, by: list[str], first_order: list[str]) -> DataFrame:
