@@ -29,6 +29,26 @@ def inverse_normal(p: Column) -> Column:
     return F.when(F.abs(q) <= 0.425, central).otherwise(signed_tail)
 
 
+def with_inverse_normal(df, p: Column, name: str):
+    """Add column ``name``: the standard normal quantile of ``p``, in staged projections.
+
+    The probability, its offset from one half and the tail variable are
+    projected first, so each polynomial refers to plain columns and the
+    generated code stays small however often the result is used.
+    """
+    staged = df.withColumn("_inv_p", p).withColumn("_inv_q", F.col("_inv_p") - F.lit(0.5))
+    staged = staged.withColumn("_inv_rc", F.lit(0.180625) - F.col("_inv_q") * F.col("_inv_q")).withColumn(
+        "_inv_rt", F.sqrt(-F.log(F.least(F.col("_inv_p"), F.lit(1.0) - F.col("_inv_p"))))
+    )
+    q, rc, rt = F.col("_inv_q"), F.col("_inv_rc"), F.col("_inv_rt")
+    central = q * _poly(AS241_A, rc) / _poly(AS241_B, rc)
+    near = _poly(AS241_C, rt - F.lit(1.6)) / _poly(AS241_D, rt - F.lit(1.6))
+    far = _poly(AS241_E, rt - F.lit(5.0)) / _poly(AS241_F, rt - F.lit(5.0))
+    tail = F.when(rt <= 5.0, near).otherwise(far)
+    value = F.when(F.abs(q) <= 0.425, central).otherwise(F.when(q < 0, -tail).otherwise(tail))
+    return staged.withColumn(name, value).drop("_inv_p", "_inv_q", "_inv_rc", "_inv_rt")
+
+
 def keyed_draw(seed: int, *parts: Column) -> Column:
     """A repeatable pseudo-random non-negative long from a seed and key columns.
 
