@@ -296,3 +296,32 @@ def _nzv_sql() -> str:
 
 
 NEAR_ZERO_VARIANCE = _nzv_sql()
+
+_PANEL_SELECT = ", ".join(c for c in S.PANEL_COLUMNS)
+
+INGEST_PANEL = with_current(f"SELECT {_PANEL_SELECT} FROM current_panel")
+
+_MEASURE_LIST = ", ".join(f"'{m}'" for m in S.MEASURES)
+
+APPLY_CORRECTIONS = with_current(
+    f"""
+SELECT p.index_id, p.zone, p.state_code, p.year, p.delivered_at,
+       {", ".join(f"CASE WHEN w.has_{m} = 1 THEN w.v_{m} ELSE p.{m} END AS {m}" for m in S.MEASURES)},
+       p.party
+FROM current_panel p
+LEFT JOIN (
+    SELECT c.index_id,
+           {", ".join(f"max(CASE WHEN c.mk = '{m}' AND c.received_at > q.delivered_at THEN 1 END) AS has_{m}, "
+                      f"max(CASE WHEN c.mk = '{m}' AND c.received_at > q.delivered_at THEN c.value END) AS v_{m}"
+                      for m in S.MEASURES)}
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY index_id, mk ORDER BY received_at DESC, correction_id DESC) AS rk
+        FROM (SELECT DISTINCT *, lower(trim(measure)) AS mk FROM panel_corrections)
+        WHERE mk IN ({_MEASURE_LIST})
+    ) c
+    JOIN current_panel q ON q.index_id = c.index_id
+    WHERE c.rk = 1
+    GROUP BY c.index_id
+) w ON w.index_id = p.index_id
+"""
+)
