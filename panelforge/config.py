@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "panelforge.output.dir"
 
@@ -73,3 +73,17 @@ def output_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job; runs never overwrite each other."""
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
+
+
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    The result has a plan of one scan: later steps neither re-plan nor
+    recompute what came before, and a lost executor recovers from the
+    written files.  Unlike ``checkpoint()`` the rows are computed once.
+    """
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    path = os.path.join(base, "panelforge-stages", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

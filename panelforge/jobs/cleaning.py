@@ -7,9 +7,9 @@ in a fixed order because later ones read earlier fills (the neighbour search
 uses the filled gasoline price).
 
 Every step is a grouped aggregation joined back on its key, so the plan grows
-with the number of steps; it is checkpointed to the session's checkpoint
-folder twice along the way, which cuts the lineage and lets a lost executor
-recompute from the last checkpoint instead of from the raw files.
+with the number of steps; it is written to the session's checkpoint folder
+twice along the way, which cuts the lineage and lets a lost executor recover
+from the last written stage instead of from the raw files.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge import schema as S
-from panelforge.config import checkpoint_dir, run_folder
+from panelforge.config import cut_lineage, run_folder
 from panelforge.jobs.neighbors import neighbors_of
 from panelforge.operators import impute as I
 from panelforge.operators.split import stratified_split as split_stratified
@@ -78,9 +78,8 @@ def _trend(df: DataFrame, col: str, how: str) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint to the session's checkpoint folder, ending the lineage here."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write the stage to the session's checkpoint folder, ending the lineage here."""
+    return cut_lineage(df, "clean")
 
 
 def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
@@ -90,10 +89,11 @@ def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
     df = I.impute_period_mean(
         df, "metro_committees", [S.ENTITY], S.PERIOD, list(recipe.committee_donors), list(recipe.committee_recipients)
     )
-    df = I.impute_hot_deck(df, S.SURVEY_HOT_DECK, [S.ENTITY], S.ROW_ID, recipe.seed)
+    # One hot-deck pass fills the seven survey columns (any year) and devharm
+    # and regulate (their recipient years, from their donor years).
     df = I.impute_hot_deck(
         df,
-        ["devharm", "regulate"],
+        [*S.SURVEY_HOT_DECK, "devharm", "regulate"],
         [S.ENTITY],
         S.ROW_ID,
         recipe.seed,

@@ -64,37 +64,37 @@ def impute_hot_deck(
 ) -> DataFrame:
     """Fill each gap with a random observed value of the same group and column.
 
-    Donors of a (group, column) are numbered 1..n in key order with
-    ``add_positions`` (spread over many tasks, whatever the group size).  A
-    recipient draws ``keyed_draw(seed, column, key) % n + 1`` and meets its
-    donor in an equi-join on (group, column, number): no recipient-by-donor
-    pairs are ever formed.  The draw depends only on seed, column and key.
-    ``donor_periods`` / ``recipient_periods`` restrict, per column, which
-    periods give and which receive.
+    All columns are unpivoted in one pass into (key, group, column, value)
+    rows of donors and recipients.  Donors of a (group, column) are numbered
+    1..n in key order with ``add_positions`` (spread over many tasks,
+    whatever the group size).  A recipient draws ``keyed_draw(seed, column,
+    key) % n + 1`` and meets its donor in an equi-join on (group, column,
+    number): no recipient-by-donor pairs are ever formed.  The draw depends
+    only on seed, column and key.  ``donor_periods`` / ``recipient_periods``
+    restrict, per column, which periods give and which receive.
     """
     donor_periods = donor_periods or {}
     recipient_periods = recipient_periods or {}
-    donor_rows = []
-    need_rows = []
+    entries = []
     for c in cols:
-        base = df.select(key, *by, *( [period] if period else [] ), F.col(c).alias("_v")).withColumn("_col", F.lit(c))
-        d = base.filter(F.col("_v").isNotNull())
-        r = base.filter(F.col("_v").isNull())
+        value = F.col(c).cast("double")
+        donor = value.isNotNull()
+        need = value.isNull()
         if c in donor_periods:
-            d = d.filter(F.col(period).isin(donor_periods[c]))
+            donor = donor & F.col(period).isin(donor_periods[c])
         if c in recipient_periods:
-            r = r.filter(F.col(period).isin(recipient_periods[c]))
-        donor_rows.append(d.select(key, *by, "_col", "_v"))
-        need_rows.append(r.select(key, *by, "_col"))
-    donors = donor_rows[0]
-    for d in donor_rows[1:]:
-        donors = donors.unionByName(d)
-    needs = need_rows[0]
-    for r in need_rows[1:]:
-        needs = needs.unionByName(r)
+            need = need & F.col(period).isin(recipient_periods[c])
+        entries.append(F.struct(F.lit(c).alias("_col"), value.alias("_v"), donor.alias("_donor"), need.alias("_need")))
+    stacked = (
+        df.select(key, *by, F.explode(F.array(*entries)).alias("_e"))
+        .select(key, *by, "_e._col", "_e._v", "_e._donor", "_e._need")
+        .filter(F.col("_donor") | F.col("_need"))
+    )
     grp = [*by, "_col"]
+    donors = stacked.filter("_donor").select(key, *grp, "_v")
+    needs = stacked.filter("_need").select(key, *grp)
     numbered = add_positions(donors, grp, [key], name="_no", few_groups=False)
-    counts = donors.groupBy(*grp).agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy(*grp).agg(F.max("_no").alias("_n"))
     picks = needs.join(counts, grp).withColumn("_no", F.pmod(keyed_draw(seed, F.col("_col"), F.col(key)), F.col("_n")) + 1)
     drawn = picks.join(numbered.select(*grp, "_no", F.col("_v").alias("_fill")), [*grp, "_no"]).select(
         F.col(key).alias("_key"), "_col", "_fill"
