@@ -24,6 +24,7 @@ from panelforge import schema as S
 from panelforge.config import cut_lineage, run_folder
 from panelforge.jobs.neighbors import neighbors_of
 from panelforge.operators import impute as I
+from panelforge.operators import profile as P
 from panelforge.operators.split import stratified_split as split_stratified
 from panelforge.sources.panel import current_panel
 from panelforge.sources.tables import csv_sink, write_table
@@ -146,3 +147,14 @@ def clean_splits(spark: SparkSession, tables_dir: str, proportion: float = 0.7,
         csv_sink(written, os.path.join(folder, side, "csv"))
         sides.append(written)
     return sides[0].unionByName(sides[1])
+
+
+def cleaned_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells per column after the whole-table recipe: which gaps it closes and which stay."""
+    return P.null_profile(clean(current_panel(spark, tables_dir), WHOLE_TABLE))
+
+
+def filled_trend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, min, mean and max per year of the target and seven features after cleaning."""
+    cleaned = clean(current_panel(spark, tables_dir), WHOLE_TABLE)
+    return P.trend_profile(cleaned, S.PERIOD, [S.TARGET, *S.FEATURES])

@@ -325,3 +325,96 @@ LEFT JOIN (
 ) w ON w.index_id = p.index_id
 """
 )
+
+# Columns of the current panel that the profiling jobs describe, with their type names.
+_PROFILED = [(c, "bigint" if c == S.ROW_ID else "int" if c == S.PERIOD else "double" if c in S.MEASURES else "string")
+             for c in S.PANEL_COLUMNS if c != S.STAMP]
+
+COLUMN_KINDS = with_current("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, "
+    + ("'categorical'" if t == "string" else f"CASE WHEN count(DISTINCT {c}) < 5 THEN 'discrete' ELSE 'continuous' END")
+    + f" AS kind, count(DISTINCT {c})::BIGINT AS n_distinct, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_missing "
+    f"FROM current_panel"
+    for c, t in _PROFILED
+))
+
+PROFILE_REPORT = with_current("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_missing, "
+    f"count(DISTINCT {c})::BIGINT AS n_distinct, "
+    + (
+        "NULL::BIGINT AS n_zero, NULL::BIGINT AS n_negative, NULL::DOUBLE AS mean, NULL::DOUBLE AS sd, NULL::DOUBLE AS min, "
+        "NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3, NULL::DOUBLE AS max"
+        if t == "string"
+        else f"count(*) FILTER (WHERE {c} = 0)::BIGINT AS n_zero, count(*) FILTER (WHERE {c} < 0)::BIGINT AS n_negative, "
+        f"avg({c}) AS mean, stddev_samp({c}) AS sd, min({c})::DOUBLE AS min, quantile_cont({c}, 0.25)::DOUBLE AS q1, "
+        f"quantile_cont({c}, 0.5)::DOUBLE AS median, quantile_cont({c}, 0.75)::DOUBLE AS q3, max({c})::DOUBLE AS max"
+    )
+    + " FROM current_panel"
+    for c, t in _PROFILED
+))
+
+_NB = S.NEIGHBOR_FEATURES
+_NB_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in _NB)
+
+# One standardised point per zone in 2023 (the larger index_id), scaled over all complete 2023 rows.
+NEIGHBOR_POINTS = f"""
+nb_rows AS (SELECT * FROM current_panel WHERE year = 2023 AND {_NB_COMPLETE}),
+nb_stats AS (SELECT {", ".join(f"avg({c}) AS m{i}, stddev_samp({c}) AS s{i}" for i, c in enumerate(_NB))} FROM nb_rows),
+nb_points AS (
+    SELECT zone, state_code, {", ".join(f"({c} - m{i}) / s{i} AS z{i}" for i, c in enumerate(_NB))}
+    FROM (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY index_id DESC) AS rk FROM nb_rows), nb_stats
+    WHERE rk = 1
+)"""
+
+_DIST = "sqrt(" + " + ".join(f"(a.z{i} - b.z{i}) * (a.z{i} - b.z{i})" for i in range(len(_NB))) + ")"
+
+KNN_NEIGHBORS = f"""WITH {CURRENT_PANEL.strip()},{NEIGHBOR_POINTS},
+targets AS (SELECT zone FROM current_panel GROUP BY zone HAVING count(trucks) = 0)
+SELECT target_zone, rank, neighbor_zone, distance FROM (
+    SELECT a.zone AS target_zone, b.zone AS neighbor_zone, {_DIST} AS distance,
+           row_number() OVER (PARTITION BY a.zone ORDER BY {_DIST}, b.zone)::INTEGER AS rank
+    FROM nb_points a JOIN targets t ON a.zone = t.zone JOIN nb_points b ON a.zone <> b.zone
+) WHERE rank <= 5"""
+
+PAIRWISE_DISTANCE = f"""WITH {CURRENT_PANEL.strip()},{NEIGHBOR_POINTS}
+SELECT a.state_code, a.zone AS zone_a, b.zone AS zone_b, {_DIST} AS distance
+FROM nb_points a JOIN nb_points b ON a.state_code = b.state_code AND a.zone < b.zone"""
+
+EXTREME_PAIRS = f"""WITH {CURRENT_PANEL.strip()},{NEIGHBOR_POINTS},
+pairs AS (
+    SELECT a.state_code, a.zone AS zone_a, b.zone AS zone_b, {_DIST} AS distance
+    FROM nb_points a JOIN nb_points b ON a.state_code = b.state_code AND a.zone < b.zone
+), ends AS (SELECT state_code, min(distance) AS lo, max(distance) AS hi FROM pairs GROUP BY state_code)
+SELECT p.state_code, 'closest' AS kind, zone_a, zone_b, distance FROM pairs p JOIN ends e USING (state_code) WHERE distance = lo
+UNION ALL
+SELECT p.state_code, 'furthest' AS kind, zone_a, zone_b, distance FROM pairs p JOIN ends e USING (state_code) WHERE distance = hi"""
+
+IMPUTE_NEIGHBOR_MEAN = f"""WITH {CURRENT_PANEL.strip()},{NEIGHBOR_POINTS},
+targets AS (SELECT zone FROM current_panel GROUP BY zone HAVING count(trucks) = 0),
+nb AS (
+    SELECT target_zone, neighbor_zone FROM (
+        SELECT a.zone AS target_zone, b.zone AS neighbor_zone,
+               row_number() OVER (PARTITION BY a.zone ORDER BY {_DIST}, b.zone) AS rank
+        FROM nb_points a JOIN targets t ON a.zone = t.zone JOIN nb_points b ON a.zone <> b.zone
+    ) WHERE rank <= 5
+), fill AS (
+    SELECT nb.target_zone AS zone, p.year, avg(p.trucks) AS v
+    FROM nb JOIN current_panel p ON p.zone = nb.neighbor_zone WHERE p.trucks IS NOT NULL
+    GROUP BY nb.target_zone, p.year
+)
+SELECT c.index_id, c.zone, c.year, coalesce(c.trucks, f.v) AS trucks
+FROM current_panel c LEFT JOIN fill f ON f.zone = c.zone AND f.year = c.year"""
+
+SHARE_DENSITY = with_current("""
+WITH vals AS (
+    SELECT 'raw' AS form, ev_share_pct AS v FROM current_panel WHERE ev_share_pct IS NOT NULL
+    UNION ALL
+    SELECT 'log1p' AS form, ln(1 + ev_share_pct) AS v FROM current_panel WHERE ev_share_pct IS NOT NULL
+), s AS (
+    SELECT form, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi FROM vals GROUP BY form
+), grid AS (
+    SELECT form, h, (g + 1)::INTEGER AS point, lo + (hi - lo) * g / 199.0 AS x FROM s, range(200) t(g)
+)
+SELECT grid.form, point, x, avg(exp(-0.5 * pow((x - v) / h, 2)) / sqrt(2 * pi())) / h AS density
+FROM grid JOIN vals USING (form) GROUP BY grid.form, point, x, h
+""")

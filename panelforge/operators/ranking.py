@@ -7,7 +7,10 @@ instead range-partitions the rows by (group, order) across many tasks, sorts
 each task's slice, and numbers rows from per-slice counts:
 
 1. range-partition and sort; ``monotonically_increasing_id`` then counts rows
-   inside each slice in sort order;
+   inside each slice in sort order.  The sliced rows are written once (below
+   the checkpoint folder) and read back: slice boundaries come from sampling,
+   so two separate evaluations could slice differently, and steps 2 and 4
+   must see the very same slices;
 2. aggregate (slice, group) -> first id and row count, a table with at most
    slices + groups rows;
 3. a running sum over that small table gives each slice's offset in its group;
@@ -21,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.config import cut_lineage
+
 
 def add_positions(
     df: DataFrame,
@@ -39,11 +44,12 @@ def add_positions(
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, *order]
-    sliced = (
+    sliced = cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
+        .withColumn("_seq", F.monotonically_increasing_id()),
+        "positions",
     )
     counts = sliced.groupBy("_slice", *by).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     if by:

@@ -29,3 +29,19 @@ def test_stratified_split_takes_floor_of_each_zone(spark):
     for zone, m in sizes.items():
         assert train[zone] == int(m * 7) // 10
     assert train["single"] == 0
+
+
+def test_split_sizes_on_real_tables(spark, data_dir):
+    import os
+
+    from panelforge.sources.panel import current_panel
+
+    panel = current_panel(spark, os.path.join(data_dir, "sf0.01"))
+    n = panel.count()
+    out = random_split(panel, "index_id", 0.8, 123)
+    assert out.count() == n and out.select("index_id").distinct().count() == n
+    assert out.filter("split = 'train'").count() == (8 * n) // 10
+    strat = stratified_split(panel, "zone", "index_id", 0.7, 123).toPandas()
+    sizes = strat.groupby("zone").size()
+    train = strat[strat["split"] == "train"].groupby("zone").size().reindex(sizes.index, fill_value=0)
+    assert all(train[z] == (7 * m) // 10 for z, m in sizes.items())
