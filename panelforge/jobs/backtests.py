@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge import schema as S
+from panelforge.config import cut_lineage
 from panelforge.operators.features import near_zero_variance_by, period_change
 from panelforge.plans import backtest as B
 from panelforge.plans.linear import pcr, ridge
@@ -26,14 +27,22 @@ YEAR_TERM = "_year"
 
 
 def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows, written once: the moments pass and the scoring pass both read them.
+
+    Writing them cuts the de-duplication shuffle of the current panel from
+    the second pass and leaves both passes a narrow, columnar scan.
+    """
     rows = model_rows(current_panel(spark, tables_dir))
-    return rows.select(
-        S.ROW_ID,
-        S.PERIOD,
-        S.TARGET,
-        *S.FEATURES,
-        F.log1p(S.TARGET).alias(LOG_TARGET),
-        F.col(S.PERIOD).cast("double").alias(YEAR_TERM),
+    return cut_lineage(
+        rows.select(
+            S.ROW_ID,
+            S.PERIOD,
+            S.TARGET,
+            *S.FEATURES,
+            F.log1p(S.TARGET).alias(LOG_TARGET),
+            F.col(S.PERIOD).cast("double").alias(YEAR_TERM),
+        ),
+        "model-rows",
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge import schema as S
+from panelforge.config import cut_lineage
 from panelforge.functions import distributions as D
 from panelforge.plans.linear import OlsFit, ols, pcr, ridge
 from panelforge.plans.moments import grouped_moments
@@ -63,8 +64,15 @@ def fit_ols(rows: DataFrame, y: str = S.TARGET, xs: list[str] | None = None) ->
     return ols(m, y, xs)
 
 
-def panel_model(spark: SparkSession, tables_dir: str) -> PanelModel:
+def panel_model(spark: SparkSession, tables_dir: str, reread: bool = False) -> PanelModel:
+    """The least-squares model and its rows.
+
+    With ``reread`` the rows are written once first, for callers that pass
+    over the residuals more than once.
+    """
     rows = model_frame(spark, tables_dir)
+    if reread:
+        rows = cut_lineage(rows, "model-rows")
     return PanelModel(rows, fit_ols(rows))
 
 
@@ -147,7 +155,7 @@ def interval_bands(rows: DataFrame, fit: OlsFit, level: float = 0.95) -> DataFra
 
 def ols_intervals(spark: SparkSession, tables_dir: str, fit_until: int = 2022, score_year: int = 2023) -> DataFrame:
     """95% confidence and prediction bands for 2023 rows from a model fitted on earlier years."""
-    rows = model_frame(spark, tables_dir)
+    rows = cut_lineage(model_frame(spark, tables_dir), "model-rows")
     fit = fit_ols(rows.filter(F.col(S.PERIOD) <= fit_until))
     return interval_bands(rows.filter(F.col(S.PERIOD) == score_year), fit)
 
