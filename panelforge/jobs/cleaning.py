@@ -1,8 +1,8 @@
 """Fill the gaps of the panel by a fixed per-column recipe.
 
 A ``Recipe`` lists, column by column, which imputer fills it and from which
-years.  Three presets mirror the three cleaning set-ups of the study: the
-whole table, the training side of a split and the test side.  The steps run
+years.  Three presets cover the three ways the panel is cleaned: the whole
+table, the training side of a split and the test side.  The steps run
 in a fixed order because later ones read earlier fills (the neighbour search
 uses the filled gasoline price).
 

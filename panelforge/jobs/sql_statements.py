@@ -418,3 +418,21 @@ WITH vals AS (
 SELECT grid.form, point, x, avg(exp(-0.5 * pow((x - v) / h, 2)) / sqrt(2 * pi())) / h AS density
 FROM grid JOIN vals USING (form) GROUP BY grid.form, point, x, h
 """)
+
+IMPUTE_NEIGHBOR_MODE = f"""WITH {CURRENT_PANEL.strip()},{NEIGHBOR_POINTS},
+targets AS (SELECT zone FROM current_panel GROUP BY zone HAVING count(party) = 0),
+nb AS (
+    SELECT target_zone, neighbor_zone, rank FROM (
+        SELECT a.zone AS target_zone, b.zone AS neighbor_zone,
+               row_number() OVER (PARTITION BY a.zone ORDER BY {_DIST}, b.zone) AS rank
+        FROM nb_points a JOIN targets t ON a.zone = t.zone JOIN nb_points b ON a.zone <> b.zone
+    ) WHERE rank <= 5
+), counted AS (
+    SELECT nb.target_zone AS zone, p.year, p.party, count(*) AS n, min(nb.rank) AS nearest
+    FROM nb JOIN current_panel p ON p.zone = nb.neighbor_zone WHERE p.party IS NOT NULL
+    GROUP BY nb.target_zone, p.year, p.party
+), fill AS (
+    SELECT zone, year, arg_min(party, (-n, nearest)) AS v FROM counted GROUP BY zone, year
+)
+SELECT c.index_id, c.zone, c.year, coalesce(c.party, f.v) AS party
+FROM current_panel c LEFT JOIN fill f ON f.zone = c.zone AND f.year = c.year"""

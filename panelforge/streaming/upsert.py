@@ -6,18 +6,21 @@ replaced only by a copy with a later ``delivered_at``, so repeats and stale
 copies change nothing and late rows (even years late) are applied like any
 other; there is no watermark or cut-off.
 
-The target is copy-on-write by year.  Batch ``b`` writes the merged rows of
-every year it touches to ``data/batch=b/year=y`` and then a manifest
-``manifest/batch=b`` naming, for every year, the batch folder holding its
-current rows.  Readers follow the newest manifest.  A batch is based on the
-newest manifest *before* it and overwrites its own folders, so replaying a
-batch after a crash (Structured Streaming replays the last uncommitted batch
-from its checkpoint) gives the same target: nothing is lost or applied twice.
+The target is copy-on-write by year.  Each attempt at batch ``b`` writes the
+merged rows of every year it touches to a fresh folder
+``data/batch=b/attempt=<id>/year=y`` and then a manifest
+``manifest/batch=b/attempt=<id>`` naming, for every year, the folder holding
+its current rows.  Readers follow the newest manifest.  A batch is based on
+the newest manifest of an *earlier* batch, so replaying a batch after a crash
+(Structured Streaming replays the last uncommitted batch from its checkpoint)
+writes the same rows again under a new attempt: nothing is lost, nothing is
+applied twice, and no file is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +29,11 @@ from pyspark.sql import types as T
 from panelforge import schema as S
 from panelforge.sources.panel import normalize
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("version", T.LongType())])
-# The manifest table as read back, with its partition column.
-MANIFEST_READ_SCHEMA = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("path", T.StringType())])
+# The manifest table as read back, with its partition columns.
+MANIFEST_READ_SCHEMA = T.StructType(
+    MANIFEST_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
 
 
 class UpsertTarget:
@@ -48,25 +53,31 @@ class UpsertTarget:
                 return None
             raise
 
-    def version_map(self, before: int | None = None) -> dict[int, int]:
-        """{year: batch holding its current rows} from the newest manifest (before ``before``)."""
+    def version_map(self, before: int | None = None) -> dict[int, str]:
+        """{year: folder of its current rows} from the newest manifest (of a batch before ``before``)."""
         manifests = self._manifests()
         if manifests is None:
             return {}
         if before is not None:
             manifests = manifests.filter(F.col("batch") < before)
-        latest = manifests.agg(F.max("batch").alias("b")).collect()[0]["b"]
+        latest = manifests.agg(F.max(F.struct("batch", "attempt")).alias("b")).collect()[0]["b"]
         if latest is None:
             return {}
-        rows = manifests.filter(F.col("batch") == latest).select("year", "version").collect()
-        return {r["year"]: r["version"] for r in rows}
-
-    def _read_years(self, versions: dict[int, int]) -> DataFrame | None:
-        if not versions:
-            return None
-        paths = [os.path.join(self.data_root, f"batch={v}", f"year={y}") for y, v in sorted(versions.items())]
-        df = self.spark.read.option("basePath", self.data_root).parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in panel_fields()])
+        rows = (
+            manifests.filter((F.col("batch") == latest["batch"]) & (F.col("attempt") == latest["attempt"]))
+            .select("year", "path")
+            .collect()
+        )
+        return {r["year"]: r["path"] for r in rows}
+
+    def _read_years(self, paths: dict[int, str]) -> DataFrame | None:
+        """Rows of the given year folders; the number of folders is bounded by the years."""
+        out = None
+        for year, path in sorted(paths.items()):
+            part = self.spark.read.parquet(path).withColumn(S.PERIOD, F.lit(year).cast("int"))
+            part = part.select(*[F.col(f.name).cast(f.dataType) for f in panel_fields()])
+            out = part if out is None else out.unionByName(part)
+        return out
 
     def read(self) -> DataFrame:
         """The current target table (empty before the first batch)."""
@@ -84,12 +95,14 @@ class UpsertTarget:
         base = self.version_map(before=batch_id)
         existing = self._read_years({y: base[y] for y in years if y in base})
         merged = rows if existing is None else latest_per_id(existing.unionByName(rows))
-        out = os.path.join(self.data_root, f"batch={batch_id}")
-        merged.write.mode("overwrite").partitionBy(S.PERIOD).parquet(out)
+        attempt = uuid.uuid4().hex
+        out = os.path.join(self.data_root, f"batch={batch_id}", f"attempt={attempt}")
+        merged.write.mode("errorifexists").partitionBy(S.PERIOD).parquet(out)
         versions = dict(base)
-        versions.update({y: batch_id for y in years})
+        versions.update({y: os.path.join(out, f"{S.PERIOD}={y}") for y in years})
         manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.manifest_root, f"batch={batch_id}"))
+        target = os.path.join(self.manifest_root, f"batch={batch_id}", f"attempt={attempt}")
+        manifest.coalesce(1).write.mode("errorifexists").parquet(target)
 
 
 def panel_fields() -> list[T.StructField]:
