@@ -99,17 +99,15 @@ def lowess_grid(df: DataFrame, x: str, y: str, key: str, frac: float = 2.0 / 3.0
         # A zero bandwidth (many equal x) would divide by zero; widen it a hair.
         hs = [h if h > 0 else 1e-12 * max(1.0, abs(xg)) for h, xg in zip(hs, xs)]
         fits = _local_fits(rows, xs, hs, None)
-        weighted = rows
         for _ in range(iters):
-            resid = weighted.select("_k", "_x", "_y", (F.col("_y") - _interpolate(xs, fits)).alias("_r"))
+            resid = rows.select("_k", "_x", "_y", (F.col("_y") - _interpolate(xs, fits)).alias("_r"))
             med = exact_quantiles(resid.select(F.abs("_r").alias("value"), "_k"), [], [0.5], value="value", tiebreak="_k").collect()[0]["q_0"]
             scale = 6.0 * float(med) if med else 0.0
             if scale <= 0:
                 break
             u = F.col("_r") / F.lit(scale)
             robust = F.when(F.abs(u) < 1.0, F.pow(F.lit(1.0) - u * u, 2)).otherwise(F.lit(0.0))
-            weighted = resid.select("_k", "_x", "_y", robust.alias("_b")).persist()
-            fits = _local_fits(weighted, xs, hs, "_b")
+            fits = _local_fits(resid.select("_k", "_x", "_y", robust.alias("_b")), xs, hs, "_b")
         return [(g + 1, xs[g], fits[g]) for g in range(points)]
     finally:
         rows.unpersist()

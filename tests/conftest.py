@@ -44,6 +44,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("panelforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("panelforge.output.dir", str(tmp_path_factory.mktemp("outputs")))
