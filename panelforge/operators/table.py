@@ -1,0 +1,176 @@
+"""Column selection, row slicing, joins and small transforms on panel tables.
+
+These are the table operations the analyses are written in.  Each is a thin
+DataFrame expression, kept here so that column lists are checked in one
+place: asking for a column the table lacks fails and names every missing
+column at once.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def require(df: DataFrame, cols: Iterable[str]) -> None:
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
+def normalize_columns(df: DataFrame, drop_leading: int = 0, rename: dict[str, str] | None = None) -> DataFrame:
+    """Drop the first ``drop_leading`` columns (an exported row label) and rename the rest."""
+    kept = df.columns[drop_leading:]
+    rename = rename or {}
+    require(df, rename)
+    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in kept])
+
+
+def select_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Keep the listed columns (all must exist), or drop the listed ones (absent ones are ignored)."""
+    if keep is not None:
+        require(df, keep)
+        df = df.select(*keep)
+    if drop:
+        df = df.drop(*[c for c in drop if c in df.columns])
+    return df
+
+
+def select_range(df: DataFrame, first: str, last: str) -> DataFrame:
+    """Keep the inclusive run of columns from ``first`` to ``last``."""
+    require(df, [first, last])
+    i, j = df.columns.index(first), df.columns.index(last)
+    return df.select(*df.columns[min(i, j): max(i, j) + 1])
+
+
+def select_numeric(df: DataFrame, exclude: Iterable[str] = (), invert: bool = False) -> DataFrame:
+    """Keep numeric columns (or, with ``invert``, the others), minus ``exclude``."""
+    skip = set(exclude)
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) != invert and f.name not in skip]
+    return df.select(*cols)
+
+
+def select_matching(df: DataFrame, pattern: str) -> DataFrame:
+    """Keep columns whose name matches the regular expression ``pattern``."""
+    rx = re.compile(pattern)
+    return df.select(*[c for c in df.columns if rx.search(c)])
+
+
+def filter_slice(df: DataFrame, **conditions) -> DataFrame:
+    """AND of predicates: a value (equality), a list (membership) or a (low, high) tuple (inclusive range)."""
+    require(df, conditions)
+    cond = F.lit(True)
+    for col, want in conditions.items():
+        if isinstance(want, tuple):
+            cond = cond & F.col(col).between(want[0], want[1])
+        elif isinstance(want, list):
+            cond = cond & F.col(col).isin(want)
+        else:
+            cond = cond & (F.col(col) == F.lit(want))
+    return df.filter(cond)
+
+
+def exclude_rows(df: DataFrame, **keys) -> DataFrame:
+    """Remove the rows matching every given key (for example one entity, or one entity-period)."""
+    require(df, keys)
+    match = F.lit(True)
+    for col, value in keys.items():
+        match = match & (F.col(col) == F.lit(value))
+    return df.filter(~F.coalesce(match, F.lit(False)))
+
+
+def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Remove rows with a gap in any (or the listed) column."""
+    if subset:
+        require(df, subset)
+    return df.dropna(subset=subset)
+
+
+def update_where(df: DataFrame, col: str, cond: Column, value) -> DataFrame:
+    """Replace ``col`` by ``value`` only where ``cond`` holds."""
+    require(df, [col])
+    new = value if isinstance(value, Column) else F.lit(value)
+    return df.withColumn(col, F.when(cond, new).otherwise(F.col(col)))
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of a small per-key table (fill values per year, say); adaptive execution broadcasts it."""
+    return df.join(lookup, on, "left")
+
+
+def semi_join(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows whose key appears in ``keys``."""
+    return df.join(keys.select(*on).distinct(), on, "left_semi")
+
+
+def anti_join(df: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """Rows whose key does not appear in ``other`` (the test side of a split, say)."""
+    return df.join(other.select(*on), on, "left_anti")
+
+
+def attach_columns(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Bind per-row results (scores, bands) back to their source rows by row key."""
+    return df.join(other, key, "left")
+
+
+def group_transform(df: DataFrame, by: list[str], col: str, name: str, where: Column | None = None, agg=F.avg) -> DataFrame:
+    """Put a (conditional) group aggregate of ``col`` on every row of the group as ``name``."""
+    value = F.col(col) if where is None else F.when(where, F.col(col))
+    return df.withColumn(name, agg(value).over(Window.partitionBy(*by)))
+
+
+def cumulative_share(df: DataFrame, order_by: str, col: str, name: str = "cumulative") -> DataFrame:
+    """Running total of ``col`` in ``order_by`` order, for small aggregated tables (one row per component)."""
+    w = Window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, F.sum(col).over(w))
+
+
+def sort_rows(df: DataFrame, by: list[str], descending: bool = False) -> DataFrame:
+    """Sort globally by ``by``."""
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in by]
+    return df.orderBy(*order)
+
+
+def head_rows(df: DataFrame, order_by: list[str], n: int = 6) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-n report)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def distinct_periods(df: DataFrame, period: str) -> list:
+    """Sorted distinct periods; bounded by the calendar, so they come back as a list."""
+    return [r[0] for r in df.select(period).distinct().orderBy(period).collect()]
+
+
+def stack_results(*dfs: DataFrame) -> DataFrame:
+    """Append per-fold result tables with the same columns."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def composite_key(cols: list[str], sep: str = "_") -> Column:
+    """An ``entity_period`` label from several columns."""
+    return F.concat_ws(sep, *[F.col(c).cast("string") for c in cols])
+
+
+def log_transform(col: str, inverse: bool = False) -> Column:
+    """log(1 + x), or its inverse exp(x) - 1."""
+    return F.expm1(F.col(col)) if inverse else F.log1p(F.col(col))
+
+
+def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
+    """Columns with no spread (min equals max, or no values) over ``df``: one aggregation."""
+    row = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).collect()[0]
+    return [c for i, c in enumerate(cols) if row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"]]
+
+
+def drop_constant(train: DataFrame, test: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Drop features that do not vary in training, from both sides; returns the kept features."""
+    gone = set(constant_columns(train, cols))
+    kept = [c for c in cols if c not in gone]
+    return train.drop(*gone), test.drop(*gone), kept

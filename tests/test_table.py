@@ -1,0 +1,71 @@
+"""Table operations, and the CSV and Parquet round trips."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from panelforge.operators import table as TB
+from panelforge.sources.tables import csv_scan, csv_sink, read_snapshot, write_table
+
+
+def _df(spark):
+    rows = [
+        (1, "a", 2020, 1.0, "x"),
+        (2, "a", 2021, None, "y"),
+        (3, "b", 2020, 3.0, None),
+        (4, "b", 2021, 4.0, ""),  # an empty party label, as delivered
+    ]
+    return spark.createDataFrame(rows, "id long, zone string, year int, v double, party string")
+
+
+def test_selection_and_slices(spark):
+    df = _df(spark)
+    assert TB.select_range(df, "zone", "v").columns == ["zone", "year", "v"]
+    assert TB.select_numeric(df, exclude=["id"]).columns == ["year", "v"]
+    assert TB.select_numeric(df, invert=True).columns == ["zone", "party"]
+    assert TB.select_matching(df, "^(zone|year)$").columns == ["zone", "year"]
+    assert TB.select_columns(df, drop=["v", "absent"]).columns == ["id", "zone", "year", "party"]
+    with pytest.raises(ValueError, match="absent, other"):
+        TB.select_columns(df, keep=["id", "absent", "other"])
+    assert TB.normalize_columns(df, 1, {"zone": "entity"}).columns == ["entity", "year", "v", "party"]
+    assert TB.filter_slice(df, zone="a", year=(2021, 2030)).count() == 1
+    assert TB.filter_slice(df, id=[1, 3]).count() == 2
+    assert sorted(r.id for r in TB.exclude_rows(df, zone="b", year=2021).collect()) == [1, 2, 3]
+    assert TB.drop_incomplete(df, ["v"]).count() == 3
+
+
+def test_updates_joins_and_windows(spark):
+    df = _df(spark)
+    up = TB.update_where(df, "v", F.col("zone") == "b", 0.0)
+    assert [r.v for r in up.orderBy("id").collect()] == [1.0, None, 0.0, 0.0]
+    keys = spark.createDataFrame([("a",)], "zone string")
+    assert TB.semi_join(df, keys, ["zone"]).count() == 2
+    assert TB.anti_join(df, keys, ["zone"]).count() == 2
+    look = spark.createDataFrame([(2020, 9.0)], "year int, fill double")
+    assert TB.lookup_join(df, look, ["year"]).filter(F.col("fill").isNotNull()).count() == 2
+    g = TB.group_transform(df, ["zone"], "v", "zone_mean", where=F.col("year") == 2020)
+    assert {r.zone: r.zone_mean for r in g.collect()} == {"a": 1.0, "b": 3.0}
+    shares = spark.createDataFrame([(1, 0.5), (2, 0.3), (3, 0.2)], "component int, share double")
+    assert [round(r.cumulative, 10) for r in TB.cumulative_share(shares, "component", "share").orderBy("component").collect()] == [0.5, 0.8, 1.0]
+    assert TB.distinct_periods(df, "year") == [2020, 2021]
+    assert TB.head_rows(df, ["id"], 2).count() == 2
+    assert TB.stack_results(df, df).count() == 8
+    labels = df.select(TB.composite_key(["zone", "year"]).alias("k")).orderBy("k").collect()
+    assert labels[0].k == "a_2020"
+    back = df.select(TB.log_transform("v").alias("l")).select(F.expm1("l").alias("v"))
+    assert [r.v for r in back.collect()][0] == pytest.approx(1.0)
+    train, test, kept = TB.drop_constant(df.filter("zone = 'a'"), df.filter("zone = 'b'"), ["year", "v"])
+    assert kept == ["year"] and "v" not in train.columns and "v" not in test.columns
+
+
+def test_csv_and_parquet_round_trips(spark, tmp_path):
+    df = _df(spark)
+    folder = csv_sink(df, str(tmp_path / "csv"))
+    back = csv_scan(spark, folder, df.schema).orderBy("id").collect()
+    assert [tuple(r) for r in back][:3] == [tuple(r) for r in df.orderBy("id").collect()][:3]
+    # The empty label comes back missing: empty text and NA both read as gaps.
+    assert back[3].party is None
+    path = write_table(df, str(tmp_path / "snap"), partition_by=["year"])
+    snap = read_snapshot(spark, path).select(*df.columns).orderBy("id").collect()
+    assert [tuple(r) for r in snap] == [tuple(r) for r in df.orderBy("id").collect()]
