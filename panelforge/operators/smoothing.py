@@ -101,7 +101,7 @@ def lowess_grid(df: DataFrame, x: str, y: str, key: str, frac: float = 2.0 / 3.0
         fits = _local_fits(rows, xs, hs, None)
         for _ in range(iters):
             resid = rows.select("_k", "_x", "_y", (F.col("_y") - _interpolate(xs, fits)).alias("_r"))
-            med = exact_quantiles(resid.select(F.abs("_r").alias("value"), "_k"), [], [0.5], value="value", tiebreak="_k").collect()[0]["q_0"]
+            med = exact_quantiles(resid.select(F.abs("_r").alias("value"), "_k"), [], [0.5], value="value").collect()[0]["q_0"]
             scale = 6.0 * float(med) if med else 0.0
             if scale <= 0:
                 break

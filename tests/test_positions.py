@@ -23,7 +23,19 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     values = np.round(rng.normal(size=301), 1)
     rows = [("a", float(v), i) for i, v in enumerate(values)] + [("b", 1.0, 1000), ("b", 2.0, 1001), ("b", 4.0, 1002), ("b", 10.0, 1003)]
     df = spark.createDataFrame(rows, "g string, value double, k long")
-    out = {r["g"]: r for r in exact_quantiles(df, ["g"], [0.25, 0.5, 0.75], tiebreak="k").collect()}
+    out = {r["g"]: r for r in exact_quantiles(df, ["g"], [0.25, 0.5, 0.75]).collect()}
     assert np.allclose([out["a"][f"q_{i}"] for i in range(3)], np.percentile(values, [25, 50, 75]))
     # 1, 2, 4, 10 give 1.75, 3 and 5.5.
     assert [out["b"][f"q_{i}"] for i in range(3)] == [1.75, 3.0, 5.5]
+
+
+def test_selection_rounds_find_exact_order_statistics(spark):
+    rng = np.random.default_rng(8)
+    heavy = np.concatenate([rng.normal(size=3000), np.full(1500, 0.25), rng.exponential(size=500) * 1e6])
+    rows = [("h", float(v)) for v in heavy] + [("one", 7.0)] + [("two", 1.0), ("two", 3.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    out = {r["g"]: r for r in exact_quantiles(df, ["g"], [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0], bins=4, gather=50).collect()}
+    probs = [0.0, 10, 25, 50, 75, 99.9, 100]
+    assert np.allclose([out["h"][f"q_{i}"] for i in range(7)], np.percentile(heavy, probs), rtol=1e-12)
+    assert [out["one"][f"q_{i}"] for i in range(7)] == [7.0] * 7
+    assert out["two"]["q_3"] == 2.0 and out["two"]["n"] == 2
