@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelforge import schema as S
 from panelforge.config import cut_lineage, run_folder
-from panelforge.jobs.neighbors import neighbors_of
+from panelforge.jobs.neighbors import neighbors_for
 from panelforge.operators import impute as I
 from panelforge.operators import profile as P
 from panelforge.operators.split import stratified_split as split_stratified
@@ -106,9 +106,10 @@ def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
     df = _trend(df, "gasoline_price_per_gallon", recipe.gasoline)
     df = _trend(df, "trucks", recipe.trucks)
     df = _cut(df)
-    truck_neighbors = neighbors_of(df, "trucks", recipe.neighbor_year, recipe.neighbors)
+    # Both neighbour fills search the same 2023 points; one search serves both.
+    found = neighbors_for(df, ["trucks", S.PARTY], recipe.neighbor_year, recipe.neighbors)
+    truck_neighbors, party_neighbors = found["trucks"], found[S.PARTY]
     df = I.impute_neighbor_mean(df, "trucks", S.ENTITY, S.PERIOD, truck_neighbors)
-    party_neighbors = neighbors_of(df, S.PARTY, recipe.neighbor_year, recipe.neighbors)
     if recipe.party_neighbors_first:
         df = I.impute_neighbor_mode(df, S.PARTY, S.ENTITY, S.PERIOD, party_neighbors)
         df = I.impute_group_mode(df, S.PARTY, [S.ENTITY], [S.PERIOD, S.ROW_ID])
