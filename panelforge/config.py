@@ -1,7 +1,7 @@
 """Session settings and the shared folders jobs write to.
 
 Jobs that persist results write below one output root.  The root is the
-session setting ``panelforge.output.dir`` when present, otherwise a folder
+session setting ``spark.panelforge.output.dir`` when present, otherwise a folder
 under the cluster's ``spark.checkpoint.dir``.  On a local session without a
 checkpoint folder a private temporary one is made, which is what tests and
 single-machine runs need; a cluster session must name a shared folder.
@@ -12,10 +12,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_SETTING = "panelforge.output.dir"
+OUTPUT_SETTING = "spark.panelforge.output.dir"
+
+# Folders written by cut_lineage in this process, by the frame that reads them.
+_STAGES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # Settings every job relies on: UTC stamps and adaptive execution, which
 # re-plans joins by their measured sizes and splits skewed partitions.
@@ -64,10 +68,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_SETTING, None)
     if root:
         return root
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "panelforge-output")
+    return os.path.join(checkpoint_dir(spark), "panelforge-output")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -86,4 +87,18 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     base = checkpoint_dir(spark)
     path = os.path.join(base, "panelforge-stages", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stage = spark.read.schema(df.schema).parquet(path)
+    _STAGES[stage] = path
+    return stage
+
+
+def discard_stage(stage: DataFrame) -> None:
+    """Delete the files behind a frame that cut_lineage returned, once nothing reads them any more.
+
+    Frames from elsewhere are left alone.
+    """
+    path = _STAGES.pop(stage, None)
+    if path is not None:
+        spark = stage.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

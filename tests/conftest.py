@@ -47,7 +47,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("panelforge.output.dir", str(tmp_path_factory.mktemp("outputs")))
+        .config("spark.panelforge.output.dir", str(tmp_path_factory.mktemp("outputs")))
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
