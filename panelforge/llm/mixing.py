@@ -57,8 +57,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     filled_first = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
     open_from_here = F.sum("weight").over(everything) - F.sum("weight").over(filled_first) + F.col("weight")
     left = F.sum("source_size").over(everything) * total_share - F.sum("cap").over(filled_first) + F.col("cap")
-    levelled = weighted.withColumn("level", left / open_from_here)
-    level = F.min(F.when(F.col("level") <= F.col("cap") / F.col("weight") * (1 + 1e-12), F.struct(F.col("cap") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    levelled = weighted.withColumns({"level": left / open_from_here, "place": F.row_number().over(filled_first)})
+    fits = F.col("level") <= F.col("cap") / F.col("weight") * (1 + 1e-12)
+    level = F.min(F.when(fits, F.struct("place", "level"))).over(everything)["level"]
     return levelled.select("source", "source_size", F.least(F.col("cap"), F.coalesce(level, F.col("cap")) * F.col("weight")).alias("target"))
 
 
