@@ -79,16 +79,23 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 
 def followed_up(links: DataFrame) -> DataFrame:
-    """Each linked message's first ancestor and how many steps away it is, by doubling the steps each time."""
-    ahead = cut_lineage(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth")), "ancestors")
+    """Each linked message's first ancestor and how many steps away it is.
+
+    Every round doubles the steps, and only messages that have not reached a
+    first message yet take part in it.
+    """
+    settled, climbing = None, cut_lineage(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth")), "ancestors")
     for _ in range(MAX_DOUBLINGS):
-        further = ahead.select(F.col("message_id").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
-        joined = ahead.join(further, "root", "left")
-        moved = cut_lineage(joined.select("message_id", F.coalesce("next_root", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved")), "ancestors")
-        discard_stage(ahead)
-        ahead = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return ahead
+        known = climbing if settled is None else settled.union(climbing)
+        further = known.select(F.col("message_id").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
+        joined = climbing.join(further, "root", "left")
+        moved = joined.select("message_id", F.coalesce("next_root", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNull().alias("arrived"))
+        moved = cut_lineage(moved, "ancestors")
+        discard_stage(climbing)
+        arrived, climbing = moved.where("arrived").drop("arrived"), moved.where("not arrived").drop("arrived")
+        settled = arrived if settled is None else settled.union(arrived)
+        if climbing.isEmpty():
+            return settled
     raise RuntimeError("replies form a chain too long to follow")
 
 
