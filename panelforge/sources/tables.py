@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -43,8 +46,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def csv_sink(df: DataFrame, path: str) -> str:
-    """Write headed CSV without row labels into a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write headed CSV without row labels into a new folder; blanks and microseconds are kept as they are."""
+    df.write.mode("errorifexists").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, timestampFormat=CSV_TIMESTAMP).csv(path)
     return path
 
 
