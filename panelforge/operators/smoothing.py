@@ -1,113 +1,167 @@
 """Robust locally weighted linear regression (Cleveland's lowess) on a grid.
 
-The smooth is fitted at ``points`` equally spaced x values from min to max.
+The smooth is reported at ``points`` equally spaced x values from min to max.
 Each local fit uses the nearest ``frac`` share of the rows with tricube
 weights; robustness passes reweight rows by the bisquare of their residual
-over six median absolute residuals.  Residuals at the rows come from the grid
-fit by linear interpolation between neighbouring grid points, Cleveland's
-``delta`` device with delta equal to the grid spacing, so a pass costs one
-aggregation whatever the row count.
-
-The bandwidth at a grid point is the distance to its q-th nearest row.  In
-one dimension the q nearest rows are q consecutive rows in x order, so it is
-the smallest, over all runs of q consecutive rows, of the larger distance to
-the run's two ends: one self-join of positions and one aggregation.
+over six median absolute residuals.
+
+A fit at every row would compare all rows with all rows.  Instead x is cut
+into a few thousand bins, at quantiles and at equal steps, and one
+aggregation per pass sums each bin's weighted moments around its middle.  The
+tricube weight is smooth, so its second-order expansion in a bin gives the
+sums of any local fit.  Fits at all bin edges yield the residuals by linear
+interpolation within a bin.  Bins are narrow where rows are dense, and a
+lone row is an edge itself, so the result agrees with fits at every row to
+about 1e-6 of the spread of y while a pass costs one scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.ranking import add_positions
 
+# So many edges lie at quantiles of x, and about as many at equal steps, a whole number of steps between two points.
+CUTS = 2048
+# Edges fitted at a time, which bounds the memory of the fits.
+EDGES = 256
 
-def _grid(lo: float, hi: float, points: int) -> list[float]:
-    if points == 1 or hi == lo:
-        return [lo + (hi - lo) * i / max(points - 1, 1) for i in range(points)]
-    return [lo + (hi - lo) * i / (points - 1) for i in range(points)]
 
+def _bandwidths(pos: DataFrame, xs: np.ndarray, q: int) -> np.ndarray:
+    """Distance from each grid point to its q-th nearest row.
 
-def _bandwidths(pos: DataFrame, xs: list[float], q: int) -> list[float]:
+    The q nearest rows are consecutive in x order, so it is the smallest,
+    over all runs of q rows, of the larger distance to the run's two ends.
+    """
     ends = pos.select("_pos", F.col("_x").alias("_lo")).join(
         pos.select((F.col("_pos") - F.lit(q - 1)).alias("_pos"), F.col("_x").alias("_hi")), "_pos"
     )
-    aggs = [F.min(F.greatest(F.lit(x) - F.col("_lo"), F.col("_hi") - F.lit(x))).alias(f"h{g}") for g, x in enumerate(xs)]
-    row = ends.agg(*aggs).collect()[0]
-    return [float(row[f"h{g}"]) for g in range(len(xs))]
-
-
-def _local_fits(rows: DataFrame, xs: list[float], hs: list[float], weight: str | None) -> list[float | None]:
-    """Weighted local linear fit at each grid point; rows carry _x, _y (and ``weight``)."""
-    spec = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(x).alias("x"), F.lit(h).alias("h")) for g, (x, h) in enumerate(zip(xs, hs))])
-    near = rows.select("_x", "_y", *([weight] if weight else []), F.explode(spec).alias("_a"))
-    u = F.abs(F.col("_x") - F.col("_a.x")) / F.col("_a.h")
-    tricube = F.pow(F.lit(1.0) - F.pow(u, 3), 3)
-    w = tricube * F.col(weight) if weight else tricube
-    near = near.filter(u < 1.0).withColumn("_w", w).withColumn("_dx", F.col("_x") - F.col("_a.x"))
-    sums = (
-        near.groupBy(F.col("_a.g").alias("g"))
-        .agg(
-            F.sum("_w").alias("s0"),
-            F.sum(F.col("_w") * F.col("_dx")).alias("s1"),
-            F.sum(F.col("_w") * F.col("_dx") * F.col("_dx")).alias("s2"),
-            F.sum(F.col("_w") * F.col("_y")).alias("t0"),
-            F.sum(F.col("_w") * F.col("_dx") * F.col("_y")).alias("t1"),
-        )
-        .collect()
-    )
-    fits: list[float | None] = [None] * len(xs)
-    for r in sums:
-        s0, s1, s2, t0, t1 = r["s0"], r["s1"], r["s2"], r["t0"], r["t1"]
-        if not s0:
-            continue
+    aggs = [F.min(F.greatest(F.lit(float(x)) - F.col("_lo"), F.col("_hi") - F.lit(float(x)))) for x in xs]
+    return np.array(ends.agg(*aggs).first(), dtype=float)
+
+
+def _edge_bandwidths(bins: np.ndarray, xs: np.ndarray, q: int) -> np.ndarray:
+    """The same distance from order statistics: exact at each bin's least and largest row, even steps between.
+
+    ``bins`` holds one row (count, least x, largest x) per filled bin.
+    """
+    after = np.cumsum(bins[:, 0])
+    ranks = np.column_stack([after - bins[:, 0] + 1, after]).ravel()
+    values = bins[:, 1:].ravel()
+
+    def reach(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return xs - np.interp(first, ranks, values), np.interp(first + q - 1, ranks, values) - xs
+
+    # Moving the run right shortens its left reach and lengthens the right one: find where they cross.
+    low, high = np.ones(len(xs)), np.full(len(xs), after[-1] - q + 1)
+    while (low < high).any():
+        middle = np.floor((low + high) / 2)
+        left, right = reach(middle)
+        crossed = right >= left
+        low, high = np.where(crossed, low, np.minimum(middle + 1, high)), np.where(crossed, middle, high)
+    return np.minimum(np.maximum(*reach(low)), np.maximum(*reach(np.maximum(low - 1, 1))))
+
+
+def _local_fits(sums: np.ndarray, middles: np.ndarray, xs: np.ndarray, hs: np.ndarray) -> np.ndarray:
+    """Weighted local linear fit at each x.
+
+    ``sums`` holds per bin the sums of b, b d, b d^2, b y, b y d and b y d^2,
+    with b a row's robustness weight and d its distance from the bin's middle.
+    """
+    fits = []
+    for at in range(0, len(xs), EDGES):
+        dx = middles - xs[at : at + EDGES, None]
+        h = hs[at : at + EDGES, None]
+        u = np.minimum(np.abs(dx) / h, 1.0)
+        rest = 1.0 - u**3
+        # Tricube weight and its first two derivatives by x.
+        w0 = rest**3
+        w1 = -9.0 * u**2 * rest**2 * np.sign(dx) / h
+        w2 = (54.0 * u**4 * rest - 18.0 * u * rest**2) / h**2
+        terms = []
+        for power in range(3):
+            # Derivatives of weight * dx^power by the product rule.
+            first = w1 * dx**power + (power * dx ** (power - 1) * w0 if power else 0.0)
+            second = w2 * dx**power + (2.0 * power * dx ** (power - 1) * w1 if power else 0.0) + (2.0 * w0 if power == 2 else 0.0)
+            terms.append((w0 * dx**power, first, second / 2.0))
+        s0, s1, s2 = (a @ sums[:, 0] + b @ sums[:, 1] + c @ sums[:, 2] for a, b, c in terms)
+        t0, t1 = (a @ sums[:, 3] + b @ sums[:, 4] + c @ sums[:, 5] for a, b, c in terms[:2])
         det = s0 * s2 - s1 * s1
-        # Centred at the grid point, the local line's value there is its intercept.
-        fits[r["g"]] = t0 / s0 if abs(det) <= 1e-12 * s0 * max(s2, 1e-300) else (s2 * t0 - s1 * t1) / det
-    return fits
-
-
-def _interpolate(xs: list[float], fits: list[float | None]) -> F.Column:
-    """Piecewise-linear interpolation of the grid fit at column _x."""
-    lo, hi = xs[0], xs[-1]
-    n = len(xs)
-    filled = [f if f is not None else 0.0 for f in fits]
-    if n == 1 or hi == lo:
-        return F.lit(filled[0])
-    step = (hi - lo) / (n - 1)
-    idx = F.least(F.greatest(F.floor((F.col("_x") - F.lit(lo)) / F.lit(step)), F.lit(0)), F.lit(n - 2)).cast("int")
-    values = F.array(*[F.lit(v) for v in filled])
-    left = F.element_at(values, idx + 1)
-    right = F.element_at(values, idx + 2)
-    frac = (F.col("_x") - (F.lit(lo) + idx.cast("double") * F.lit(step))) / F.lit(step)
-    return left + frac * (right - left)
+        flat = det <= 1e-12 * s0 * np.maximum(s2, 1e-300)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            # Centred at x, the local line's value there is its intercept; without spread it is the mean.
+            fits.append(np.where(s0 > 0, np.where(flat, t0 / s0, (s2 * t0 - s1 * t1) / det), np.nan))
+    return np.concatenate(fits)
+
+
+def _interpolated(edges: np.ndarray, fits: np.ndarray) -> Callable[[str], Column]:
+    known = np.nan_to_num(fits)
+
+    @F.pandas_udf("double")
+    def smooth(place: pd.Series) -> pd.Series:
+        return pd.Series(np.interp(place, edges, known))
+
+    return smooth
 
 
 def lowess_grid(df: DataFrame, x: str, y: str, key: str, frac: float = 2.0 / 3.0, iters: int = 3, points: int = 50) -> list[tuple[int, float, float | None]]:
-    """[(point, x, smoothed)] for ``points`` grid values; rows with a null x or y are left out."""
-    rows = df.select(F.col(key).alias("_k"), F.col(x).alias("_x"), F.col(y).alias("_y")).dropna().persist()
+    """[(point, x, smoothed)] for ``points`` (two or more) grid values; rows with a null x or y are left out.
+
+    Where more than ``frac`` of the rows share one x, the bandwidth is one step.
+    """
+    rows = df.select(F.col(key).alias("_k"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna().persist()
     try:
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).collect()[0]
-        n = stats["n"]
+        n, lo, hi = rows.agg(F.count(F.lit(1)), F.min("_x"), F.max("_x")).first()
         if not n:
             return []
-        xs = _grid(float(stats["lo"]), float(stats["hi"]), points)
         q = min(n, max(1, int(frac * n + 1e-10)))
+        grid = np.linspace(lo, hi, points)
+        steps = np.linspace(lo, hi, -(-CUTS // (points - 1)) * (points - 1) + 1)
+        quantiles = rows.approxQuantile("_x", np.linspace(0, 1, CUTS).tolist(), 0.25 / CUTS)
+        edges = np.unique(np.concatenate([grid, steps, quantiles]))
+
+        @F.pandas_udf("int")
+        def bin_of(place: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(edges, place, side="right"))
+
+        binned = rows.withColumn("_bin", bin_of("_x"))
+        extent = binned.groupBy("_bin").agg(F.count(F.lit(1)), F.min("_x"), F.max("_x")).orderBy("_bin").collect()
+        order = {r[0]: i for i, r in enumerate(extent)}
+        bins = np.array([r[1:] for r in extent], dtype=float)
+        middles = bins[:, 1] / 2 + bins[:, 2] / 2
+        middle_of = np.zeros(len(edges) + 1)
+        middle_of[list(order)] = middles
+
+        @F.pandas_udf("double")
+        def offset(place: pd.Series, number: pd.Series) -> pd.Series:
+            return place - middle_of[number]
+
+        binned = binned.withColumn("_d", offset("_x", "_bin"))
+
+        def moments(weighted: DataFrame) -> np.ndarray:
+            b, by = F.col("_b"), F.col("_b") * F.col("_y")
+            found = weighted.groupBy("_bin").agg(*[F.sum(v * d) for v in (b, by) for d in (F.lit(1.0), F.col("_d"), F.col("_d") * F.col("_d"))]).collect()
+            return np.array([r[1:] for r in sorted(found, key=lambda r: order[r[0]])], dtype=float)
+
+        hs = _edge_bandwidths(bins, edges, q)
         pos = add_positions(rows.select("_k", "_x"), [], ["_x", "_k"], name="_pos", few_groups=True)
-        hs = _bandwidths(pos, xs, q)
-        # A zero bandwidth (many equal x) would divide by zero; widen it a hair.
-        hs = [h if h > 0 else 1e-12 * max(1.0, abs(xg)) for h, xg in zip(hs, xs)]
-        fits = _local_fits(rows, xs, hs, None)
+        shown = np.searchsorted(edges, grid)
+        hs[shown] = _bandwidths(pos, grid, q)
+        hs = np.maximum(hs, (hi - lo) / CUTS or 1.0)
+        fits = _local_fits(moments(binned.withColumn("_b", F.lit(1.0))), middles, edges, hs)
         for _ in range(iters):
-            resid = rows.select("_k", "_x", "_y", (F.col("_y") - _interpolate(xs, fits)).alias("_r"))
-            med = exact_quantiles(resid.select(F.abs("_r").alias("value"), "_k"), [], [0.5], value="value").collect()[0]["q_0"]
-            scale = 6.0 * float(med) if med else 0.0
-            if scale <= 0:
+            resid = binned.withColumn("_r", F.col("_y") - _interpolated(edges, fits)("_x"))
+            med = exact_quantiles(resid.select(F.abs("_r").alias("value"), "_k"), [], [0.5], value="value").first()["q_0"]
+            if not med:
                 break
-            u = F.col("_r") / F.lit(scale)
-            robust = F.when(F.abs(u) < 1.0, F.pow(F.lit(1.0) - u * u, 2)).otherwise(F.lit(0.0))
-            fits = _local_fits(resid.select("_k", "_x", "_y", robust.alias("_b")), xs, hs, "_b")
-        return [(g + 1, xs[g], fits[g]) for g in range(points)]
+            u = F.least(F.abs(F.col("_r") / F.lit(6.0 * med)), F.lit(1.0))
+            fits = _local_fits(moments(resid.withColumn("_b", F.pow(F.lit(1.0) - u * u, 2))), middles, edges, hs)
+        return [(g + 1, float(at), None if np.isnan(fit) else float(fit)) for g, (at, fit) in enumerate(zip(grid, fits[shown]))]
     finally:
         rows.unpersist()

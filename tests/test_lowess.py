@@ -1,51 +1,46 @@
-"""Grid lowess against a direct NumPy computation of the same smoother."""
+"""Grid lowess against NumPy fits at every row."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from panelforge.operators.smoothing import lowess_grid
 
 
-def _tricube(u):
-    return np.where(np.abs(u) < 1, (1 - np.abs(u) ** 3) ** 3, 0.0)
+def fits_at(places, x, y, q, robust):
+    """Local linear fits at ``places``, each over the q nearest rows."""
+    out = []
+    for g in places:
+        dx = x - g
+        u = np.abs(dx) / np.sort(np.abs(dx))[q - 1]
+        root = np.sqrt(np.where(u < 1, (1 - u**3) ** 3, 0.0) * robust)
+        out.append(np.linalg.lstsq(np.column_stack([root, root * dx]), root * y, rcond=None)[0][0])
+    return np.array(out)
 
 
-def _direct(x, y, frac, iters, points):
-    n = len(x)
-    q = int(frac * n + 1e-10)
-    grid = np.linspace(x.min(), x.max(), points)
-    h = np.array([np.sort(np.abs(x - g))[q - 1] for g in grid])
-    robust = np.ones(n)
+def every_row_lowess(x, y, frac=2 / 3, iters=3, points=50):
+    q, robust = int(frac * len(x) + 1e-10), np.ones(len(x))
+    for _ in range(iters):
+        residual = np.abs(y - fits_at(x, x, y, q, robust))
+        robust = (1 - np.minimum(residual / (6 * np.median(residual)), 1) ** 2) ** 2
+    return fits_at(np.linspace(x.min(), x.max(), points), x, y, q, robust)
 
-    def fit(weights):
-        out = []
-        for g, hg in zip(grid, h):
-            w = _tricube((x - g) / hg) * weights
-            dx = x - g
-            s0, s1, s2 = w.sum(), (w * dx).sum(), (w * dx * dx).sum()
-            t0, t1 = (w * y).sum(), (w * dx * y).sum()
-            out.append((s2 * t0 - s1 * t1) / (s0 * s2 - s1 * s1))
-        return np.array(out)
 
-    fits = fit(robust)
-    for _ in range(iters):
-        r = y - np.interp(x, grid, fits)
-        s = 6 * np.median(np.abs(r))
-        u = r / s
-        robust = np.where(np.abs(u) < 1, (1 - u * u) ** 2, 0.0)
-        fits = fit(robust)
-    return grid, fits
-
-
-def test_grid_lowess_matches_direct_computation(spark):
-    rng = np.random.default_rng(4)
-    x = rng.uniform(0, 10, 301)
-    y = np.sin(x) + rng.normal(scale=0.3, size=301)
-    y[::37] += 5.0  # a few gross outliers for the robustness passes
+@pytest.mark.parametrize("shape", ["even", "heavy tails", "repeated"])
+def test_grid_lowess_matches_fits_at_every_row(spark, shape):
+    draw = np.random.default_rng(4)
+    x = {"even": draw.uniform(0, 10, 1200), "heavy tails": draw.standard_t(3, 1200), "repeated": draw.integers(0, 40, 1200) / 4.0}[shape]
+    y = np.sin(x) + draw.normal(scale=0.3, size=len(x))
+    y[::37] += 5.0  # gross outliers for the robustness passes
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "k long, x double, y double")
-    got = lowess_grid(df, "x", "y", "k", frac=2 / 3, iters=3, points=50)
-    grid, fits = _direct(x, y, 2 / 3, 3, 50)
-    assert [g[0] for g in got] == list(range(1, 51))
-    assert np.allclose([g[1] for g in got], grid)
-    assert np.allclose([g[2] for g in got], fits, rtol=1e-7, atol=1e-9)
+    found = lowess_grid(df, "x", "y", "k")
+    assert [g[0] for g in found] == list(range(1, 51))
+    assert np.allclose([g[1] for g in found], np.linspace(x.min(), x.max(), 50))
+    assert np.abs(np.array([g[2] for g in found]) - every_row_lowess(x, y)).max() < 1e-6 * np.std(y)
+
+
+def test_grid_lowess_of_one_place_and_of_nothing(spark):
+    same = spark.createDataFrame([(i, 2.0, float(i % 2)) for i in range(10)], "k long, x double, y double")
+    assert [g[2] for g in lowess_grid(same, "x", "y", "k")] == pytest.approx([0.5] * 50)
+    assert lowess_grid(same.limit(0), "x", "y", "k") == []
