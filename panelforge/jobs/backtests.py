@@ -8,9 +8,10 @@ pass (see ``panelforge.plans.backtest``).
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +27,14 @@ LOG_TARGET = "_log_target"
 YEAR_TERM = "_year"
 
 
-def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model rows, written once: the moments pass and the scoring pass both read them.
+def model_frame(panel: DataFrame) -> DataFrame:
+    """The panel's model rows, written once: the moments pass and the scoring pass both read them.
 
     Writing them cuts the de-duplication shuffle of the current panel from
     the second pass and leaves both passes a narrow, columnar scan.
     """
-    rows = model_rows(current_panel(spark, tables_dir))
     return cut_lineage(
-        rows.select(
+        model_rows(panel).select(
             S.ROW_ID,
             S.PERIOD,
             S.TARGET,
@@ -46,6 +46,10 @@ def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_frame(current_panel(spark, tables_dir))
+
+
 def _per_year(rows: DataFrame, cols: list[str]) -> dict:
     return grouped_moments(rows, cols, by=S.PERIOD)
 
@@ -173,24 +177,49 @@ def backtest_log_pcr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(F.col("test_year").alias("predicted_year"), F.col("rmse").alias("model_rmse"), "baseline_rmse")
 
 
-def backtest_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three-year sliding ridge (alpha 1) on log1p(share): errors and coefficients per fold."""
-    rows = _model_frame(spark, tables_dir)
+def ridge_errors(rows: DataFrame, alphas: Sequence[float] = (1.0,)) -> DataFrame:
+    """Three-year sliding ridge on log1p(share) over ``model_frame`` rows, one row per alpha and test year.
+
+    Errors are on the share's own scale; baseline_rmse is that of the
+    training rows' mean share.  All alphas share one pass for the moments
+    and one for the scores.
+    """
     per_year = _per_year(rows, MOMENT_COLS)
-    folds = B.sliding_folds_observed(list(per_year), 3)
     models = []
-    extra_schema = [("intercept", T.DoubleType())] + [(f"coef_{c}", T.DoubleType()) for c in S.FEATURES]
-    for f in folds:
+    extra_schema = [(name, T.DoubleType()) for name in ("alpha", "intercept", *(f"coef_{c}" for c in S.FEATURES))]
+    for f in B.sliding_folds_observed(list(per_year), 3):
         m = B.train_moments(per_year, f, MOMENT_COLS)
-        fit = ridge(m, LOG_TARGET, S.FEATURES, alpha=1.0)
-        extras = {"intercept": fit.intercept, **{f"coef_{c}": float(b) for c, b in zip(S.FEATURES, fit.coef)}}
-        models.append(B.FoldModel(f.test, int(m.n), fit.predictor(), float(m.mean[MOMENT_COLS.index(S.TARGET)]), extras))
-    scored = B.score_folds(rows, S.PERIOD, models, S.FEATURES, S.TARGET, inverse=F.expm1, extra_schema=extra_schema)
-    return scored.filter(F.col("n_test") > 0).select(
+        base = math.log1p(m.mean[MOMENT_COLS.index(S.TARGET)])
+        for alpha in alphas:
+            fit = ridge(m, LOG_TARGET, S.FEATURES, alpha=alpha)
+            extras = {"alpha": float(alpha), "intercept": fit.intercept, **{f"coef_{c}": float(b) for c, b in zip(S.FEATURES, fit.coef)}}
+            models.append(B.FoldModel(f.test, int(m.n), fit.predictor(), base, extras))
+    scored = B.score_folds(rows, S.PERIOD, models, S.FEATURES, S.TARGET, inverse=F.expm1, extra_schema=extra_schema, variant="alpha")
+    return scored.filter(F.col("n_test") > 0)
+
+
+def backtest_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-year sliding ridge (alpha 1) on log1p(share): errors and coefficients per fold."""
+    return ridge_errors(_model_frame(spark, tables_dir)).select(
         "test_year", "n_train", "n_test", "rmse", "mae", "intercept", *[f"coef_{c}" for c in S.FEATURES]
     )
 
 
+ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
+
+
+def ridge_alpha_path(spark: SparkSession, tables_dir: str, alphas: Sequence[float] = ALPHAS) -> DataFrame:
+    """Errors of the ridge backtest for a grid of penalties, and which penalty has the smallest mean error.
+
+    A tie goes to the larger alpha, the simpler model.
+    """
+    errors = ridge_errors(_model_frame(spark, tables_dir), alphas).select("alpha", "test_year", "rmse")
+    means = errors.withColumn("mean_rmse", F.avg("rmse").over(Window.partitionBy("alpha")))
+    # One window over everything: there are only as many rows as alphas times test years.
+    best = F.min(F.struct("mean_rmse", -F.col("alpha"))).over(Window.partitionBy(F.lit(0)))
+    return means.withColumn("is_best", F.col("alpha") == -best["col2"])
+
+
 def error_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ridge fold the gap RMSE - MAE, and the correlation of test year with RMSE over folds."""
     folds = backtest_ridge(spark, tables_dir).select("test_year", "rmse", "mae")
@@ -239,7 +268,3 @@ def backtest_change_pcr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         F.col("test_year").alias("predicted_year"), "n_features", F.col("rmse").alias("model_rmse"), "baseline_rmse"
     )
-
-
-
-

@@ -99,13 +99,17 @@ def score_folds(
     actual: str,
     inverse: Callable | None = None,
     extra_schema: list[tuple[str, T.DataType]] | None = None,
+    variant: str | None = None,
 ) -> DataFrame:
     """Score each fold's test rows with its model and baseline in one pass.
 
     Returns one row per fold: test_year, n_train, n_test, rmse, mae,
     baseline_rmse, plus the fold's ``extras`` columns.  ``inverse`` maps a
-    prediction Column back to the scale of ``actual`` (e.g. expm1).
+    prediction Column back to the scale of ``actual`` (e.g. expm1).  Several
+    models may test on the same year if the extra named ``variant`` tells
+    them apart.
     """
+    keys = ["test_year", variant] if variant else ["test_year"]
     spark = rows.sparkSession
     extra_schema = extra_schema or []
     fields = [
@@ -136,11 +140,11 @@ def score_folds(
         base = inverse(base)
     scored = (
         rows.select(F.col(period).alias("test_year"), actual, *terms)
-        .join(F.broadcast(coefs.select("test_year", "_has_model", "_b0", "_base", *[f"_b_{i}" for i in range(len(terms))])), "test_year")
+        .join(F.broadcast(coefs.select(*keys, "_has_model", "_b0", "_base", *[f"_b_{i}" for i in range(len(terms))])), "test_year")
         .withColumn("_e", F.when(F.col("_has_model"), F.col(actual) - pred))
         .withColumn("_eb", F.col(actual) - base)
     )
-    metrics = scored.groupBy("test_year").agg(
+    metrics = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"),
         F.avg(F.abs(F.col("_e"))).alias("mae"),
@@ -148,4 +152,4 @@ def score_folds(
         F.stddev_samp(actual).alias("target_sd"),
     )
     keep = ["test_year", "n_train"] + [name for name, _ in extra_schema]
-    return coefs.select(*keep).join(metrics, "test_year", "left").withColumn("n_test", F.coalesce("n_test", F.lit(0)))
+    return coefs.select(*keep).join(metrics, keys, "left").withColumn("n_test", F.coalesce("n_test", F.lit(0)))

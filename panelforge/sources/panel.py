@@ -42,6 +42,11 @@ def normalize(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+def _one_copy(df: DataFrame, key: str, order: Column) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(order)
+    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+
+
 def latest_copies(df: DataFrame, key: str = S.ROW_ID, stamp: str = S.STAMP) -> DataFrame:
     """Keep, per key, the row with the latest stamp.
 
@@ -49,8 +54,12 @@ def latest_copies(df: DataFrame, key: str = S.ROW_ID, stamp: str = S.STAMP) -> D
     ``row_number() == 1`` filter lets Spark insert a partial group limit before
     the shuffle, so repeats are dropped on the map side.
     """
-    w = Window.partitionBy(key).orderBy(F.col(stamp).desc())
-    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    return _one_copy(df, key, F.col(stamp).desc())
+
+
+def first_copies(df: DataFrame, key: str = S.ROW_ID, stamp: str = S.STAMP) -> DataFrame:
+    """Keep, per key, the row with the earliest stamp."""
+    return _one_copy(df, key, F.col(stamp).asc())
 
 
 def current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
