@@ -79,17 +79,17 @@ def _local_fits(sums: np.ndarray, middles: np.ndarray, xs: np.ndarray, hs: np.nd
         dx = middles - xs[at : at + EDGES, None]
         h = hs[at : at + EDGES, None]
         u = np.minimum(np.abs(dx) / h, 1.0)
-        rest = 1.0 - u**3
+        rest = 1.0 - u * u * u
         # Tricube weight and its first two derivatives by x.
-        w0 = rest**3
-        w1 = -9.0 * u**2 * rest**2 * np.sign(dx) / h
-        w2 = (54.0 * u**4 * rest - 18.0 * u * rest**2) / h**2
-        terms = []
-        for power in range(3):
-            # Derivatives of weight * dx^power by the product rule.
-            first = w1 * dx**power + (power * dx ** (power - 1) * w0 if power else 0.0)
-            second = w2 * dx**power + (2.0 * power * dx ** (power - 1) * w1 if power else 0.0) + (2.0 * w0 if power == 2 else 0.0)
-            terms.append((w0 * dx**power, first, second / 2.0))
+        w0 = rest * rest * rest
+        w1 = -9.0 * u * u * rest * rest * np.sign(dx) / h
+        w2 = (54.0 * u * u * u * u * rest - 18.0 * u * rest * rest) / (h * h)
+        # Taylor coefficients of the weight times 1, dx and dx^2.
+        terms = (
+            (w0, w1, w2 / 2.0),
+            (w0 * dx, w1 * dx + w0, w2 * dx / 2.0 + w1),
+            (w0 * dx * dx, (w1 * dx + 2.0 * w0) * dx, (w2 * dx / 2.0 + 2.0 * w1) * dx + w0),
+        )
         s0, s1, s2 = (a @ sums[:, 0] + b @ sums[:, 1] + c @ sums[:, 2] for a, b, c in terms)
         t0, t1 = (a @ sums[:, 3] + b @ sums[:, 4] + c @ sums[:, 5] for a, b, c in terms[:2])
         det = s0 * s2 - s1 * s1
