@@ -6,15 +6,15 @@ replaced only by a copy with a later ``delivered_at``, so repeats and stale
 copies change nothing and late rows (even years late) are applied like any
 other; there is no watermark or cut-off.
 
-The target is copy-on-write by year.  Each attempt at batch ``b`` writes the
-merged rows of every year it touches to a fresh folder
-``data/batch=b/attempt=<id>/year=y`` and then a manifest
-``manifest/batch=b/attempt=<id>`` naming, for every year, the folder holding
-its current rows.  Readers follow the newest manifest.  A batch is based on
-the newest manifest of an *earlier* batch, so replaying a batch after a crash
-(Structured Streaming replays the last uncommitted batch from its checkpoint)
-writes the same rows again under a new attempt: nothing is lost, nothing is
-applied twice, and no file is ever overwritten or deleted.
+The target is copy-on-write by year.  Each batch becomes a new version ``v``
+of the table: the merged rows of every year it touches go to a fresh folder
+``data/version=v/attempt=<id>/year=y``, then a manifest
+``manifest/version=v/attempt=<id>`` names, for every year, the folder holding
+its current rows.  Readers follow the newest manifest.  Versions count on from
+the newest one whatever number Structured Streaming gives a batch, and
+merging rows a second time changes nothing.  So a batch replayed after a
+crash, or a whole source replayed because the checkpoint was lost, neither
+loses a row nor applies one twice, and no file is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from panelforge.sources.panel import normalize
 MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("path", T.StringType())])
 # The manifest table as read back, with its partition columns.
 MANIFEST_READ_SCHEMA = T.StructType(
-    MANIFEST_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
 )
 
 
@@ -53,22 +53,14 @@ class UpsertTarget:
                 return None
             raise
 
-    def version_map(self, before: int | None = None) -> dict[int, str]:
-        """{year: folder of its current rows} from the newest manifest (of a batch before ``before``)."""
+    def newest(self) -> tuple[int, dict[int, str]]:
+        """The newest version's number and {year: folder of its current rows}; (-1, {}) before the first."""
         manifests = self._manifests()
-        if manifests is None:
-            return {}
-        if before is not None:
-            manifests = manifests.filter(F.col("batch") < before)
-        latest = manifests.agg(F.max(F.struct("batch", "attempt")).alias("b")).collect()[0]["b"]
+        latest = None if manifests is None else manifests.agg(F.max(F.struct("version", "attempt"))).first()[0]
         if latest is None:
-            return {}
-        rows = (
-            manifests.filter((F.col("batch") == latest["batch"]) & (F.col("attempt") == latest["attempt"]))
-            .select("year", "path")
-            .collect()
-        )
-        return {r["year"]: r["path"] for r in rows}
+            return -1, {}
+        rows = manifests.filter((F.col("version") == latest["version"]) & (F.col("attempt") == latest["attempt"])).collect()
+        return latest["version"], {r["year"]: r["path"] for r in rows}
 
     def _read_years(self, paths: dict[int, str]) -> DataFrame | None:
         """Rows of the given year folders; the number of folders is bounded by the years."""
@@ -81,27 +73,27 @@ class UpsertTarget:
 
     def read(self) -> DataFrame:
         """The current target table (empty before the first batch)."""
-        df = self._read_years(self.version_map())
+        df = self._read_years(self.newest()[1])
         if df is None:
             return self.spark.createDataFrame([], T.StructType(panel_fields()))
         return df
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame) -> None:
         """Upsert one micro-batch of delivered rows (raw schema) into the target."""
         rows = latest_per_id(normalize(batch))
         years = [r[S.PERIOD] for r in rows.select(S.PERIOD).distinct().collect()]
         if not years:
             return
-        base = self.version_map(before=batch_id)
+        version, base = self.newest()
         existing = self._read_years({y: base[y] for y in years if y in base})
         merged = rows if existing is None else latest_per_id(existing.unionByName(rows))
         attempt = uuid.uuid4().hex
-        out = os.path.join(self.data_root, f"batch={batch_id}", f"attempt={attempt}")
+        out = os.path.join(self.data_root, f"version={version + 1}", f"attempt={attempt}")
         merged.write.mode("errorifexists").partitionBy(S.PERIOD).parquet(out)
         versions = dict(base)
         versions.update({y: os.path.join(out, f"{S.PERIOD}={y}") for y in years})
         manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
-        target = os.path.join(self.manifest_root, f"batch={batch_id}", f"attempt={attempt}")
+        target = os.path.join(self.manifest_root, f"version={version + 1}", f"attempt={attempt}")
         manifest.coalesce(1).write.mode("errorifexists").parquet(target)
 
 
@@ -135,7 +127,7 @@ def start_upsert(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     target = UpsertTarget(spark, target_root)
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: target.merge(df, batch_id)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: target.merge(df)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 

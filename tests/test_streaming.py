@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from conftest import assert_same_rows
@@ -53,3 +54,10 @@ def test_upsert_in_small_batches_with_restart_and_replay(spark, odd_dir, tmp_pat
     final = run_upsert(spark, str(incoming), target, checkpoint, max_files_per_trigger=2)
     assert_same_rows(_sorted(final), expected)
     assert _sorted(UpsertTarget(spark, target).read()).shape == expected.shape
+    # With a new checkpoint on the old target, batch numbers start again; later deliveries must still arrive.
+    late = tmp_path / "late"
+    late.mkdir()
+    newer = pd.read_parquet(files[0]).head(5).assign(delivered_at=pd.Timestamp("2030-01-01", tz="UTC"), stations=-1.0)
+    newer.to_parquet(late / "delivery.parquet", coerce_timestamps="us", index=False)
+    resumed = _sorted(run_upsert(spark, str(late), target, str(tmp_path / "other-checkpoint")))
+    assert len(resumed) == len(expected) and (resumed.stations == -1.0).sum() == newer.index_id.nunique()
