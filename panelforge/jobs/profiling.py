@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge import schema as S
+from panelforge.config import cut_lineage
 from panelforge.operators import profile as P
 from panelforge.operators.features import constant_by_period, near_zero_variance
 from panelforge.operators.modes import group_mode
@@ -45,7 +46,8 @@ def column_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, gaps, distinct values, zeros, negatives, moments and quartiles per column."""
-    return P.profile_report(_profiled_columns(current_panel(spark, tables_dir)), S.ROW_ID)
+    panel = cut_lineage(_profiled_columns(current_panel(spark, tables_dir)), "profile")
+    return P.profile_report(panel, S.ROW_ID)
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

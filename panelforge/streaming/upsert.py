@@ -6,10 +6,12 @@ replaced only by a copy with a later ``delivered_at``, so repeats and stale
 copies change nothing and late rows (even years late) are applied like any
 other; there is no watermark or cut-off.
 
-The target is copy-on-write by year.  Each batch becomes a new version ``v``
-of the table: the merged rows of every year it touches go to a fresh folder
-``data/version=v/attempt=<id>/year=y``, then a manifest
-``manifest/version=v/attempt=<id>`` names, for every year, the folder holding
+The target is copy-on-write in parts: an observation's part follows from a
+hash of its index_id alone, so its stored copy is found there even when a
+revision moves it to another year.  Each batch becomes a new version ``v`` of
+the table: the merged rows of every part it touches go to a fresh folder
+``data/version=v/attempt=<id>/part=p``, then a manifest
+``manifest/version=v/attempt=<id>`` names, for every part, the folder holding
 its current rows.  Readers follow the newest manifest.  Versions count on from
 the newest one whatever number Structured Streaming gives a batch, and
 merging rows a second time changes nothing.  So a batch replayed after a
@@ -29,19 +31,28 @@ from pyspark.sql import types as T
 from panelforge import schema as S
 from panelforge.sources.panel import normalize
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("path", T.StringType())])
+MANIFEST_SCHEMA = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("parts", T.IntegerType()), T.StructField("path", T.StringType())])
 # The manifest table as read back, with its partition columns.
 MANIFEST_READ_SCHEMA = T.StructType(
     MANIFEST_SCHEMA.fields + [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
 )
 
 
+# Enough that a small batch leaves most of a table alone, few enough that parts are no tiny files.
+PARTS = 64
+
+
 class UpsertTarget:
-    """A panel table keyed by index_id, stored as year partitions with versioned manifests."""
+    """A panel table keyed by index_id, stored in parts with versioned manifests.
+
+    ``parts`` counts for a new table, which keeps its number for life.  Choose
+    it so that one part holds at most some hundred megabytes.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
         self.spark = spark
         self.root = root
+        self.parts = parts
         self.data_root = os.path.join(root, "data")
         self.manifest_root = os.path.join(root, "manifest")
 
@@ -53,46 +64,39 @@ class UpsertTarget:
                 return None
             raise
 
-    def newest(self) -> tuple[int, dict[int, str]]:
-        """The newest version's number and {year: folder of its current rows}; (-1, {}) before the first."""
+    def newest(self) -> tuple[int, int, dict[int, str]]:
+        """The newest version, its number of parts and {part: folder of its current rows}; version -1 before the first."""
         manifests = self._manifests()
         latest = None if manifests is None else manifests.agg(F.max(F.struct("version", "attempt"))).first()[0]
         if latest is None:
-            return -1, {}
+            return -1, self.parts, {}
         rows = manifests.filter((F.col("version") == latest["version"]) & (F.col("attempt") == latest["attempt"])).collect()
-        return latest["version"], {r["year"]: r["path"] for r in rows}
+        return latest["version"], rows[0]["parts"], {r["part"]: r["path"] for r in rows}
 
-    def _read_years(self, paths: dict[int, str]) -> DataFrame | None:
-        """Rows of the given year folders; the number of folders is bounded by the years."""
-        out = None
-        for year, path in sorted(paths.items()):
-            part = self.spark.read.parquet(path).withColumn(S.PERIOD, F.lit(year).cast("int"))
-            part = part.select(*[F.col(f.name).cast(f.dataType) for f in panel_fields()])
-            out = part if out is None else out.unionByName(part)
-        return out
+    def _read_parts(self, paths: list[str]) -> DataFrame:
+        schema = T.StructType(panel_fields())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
         """The current target table (empty before the first batch)."""
-        df = self._read_years(self.newest()[1])
-        if df is None:
-            return self.spark.createDataFrame([], T.StructType(panel_fields()))
-        return df
+        return self._read_parts(list(self.newest()[2].values()))
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert one micro-batch of delivered rows (raw schema) into the target."""
-        rows = latest_per_id(normalize(batch))
-        years = [r[S.PERIOD] for r in rows.select(S.PERIOD).distinct().collect()]
-        if not years:
+        version, parts, base = self.newest()
+        part = F.pmod(F.xxhash64(S.ROW_ID), F.lit(parts)).cast("int")
+        rows = normalize(batch)
+        touched = [r["part"] for r in rows.select(part.alias("part")).distinct().collect()]
+        if not touched:
             return
-        version, base = self.newest()
-        existing = self._read_years({y: base[y] for y in years if y in base})
-        merged = rows if existing is None else latest_per_id(existing.unionByName(rows))
+        stored = self._read_parts([base[p] for p in touched if p in base])
+        # One shuffle on the part serves both the choice of the latest copy and the files, one for each part.
+        merged = latest_per_id(stored.unionByName(rows).withColumn("part", part).repartition("part"), "part")
         attempt = uuid.uuid4().hex
         out = os.path.join(self.data_root, f"version={version + 1}", f"attempt={attempt}")
-        merged.write.mode("errorifexists").partitionBy(S.PERIOD).parquet(out)
-        versions = dict(base)
-        versions.update({y: os.path.join(out, f"{S.PERIOD}={y}") for y in years})
-        manifest = self.spark.createDataFrame(sorted(versions.items()), MANIFEST_SCHEMA)
+        merged.write.mode("errorifexists").partitionBy("part").parquet(out)
+        current = base | {p: os.path.join(out, f"part={p}") for p in touched}
+        manifest = self.spark.createDataFrame([(p, parts, path) for p, path in sorted(current.items())], MANIFEST_SCHEMA)
         target = os.path.join(self.manifest_root, f"version={version + 1}", f"attempt={attempt}")
         manifest.coalesce(1).write.mode("errorifexists").parquet(target)
 
@@ -101,9 +105,12 @@ def panel_fields() -> list[T.StructField]:
     return [f for f in S.RAW_PANEL_SCHEMA.fields if f.name != "row_label"]
 
 
-def latest_per_id(df: DataFrame) -> DataFrame:
-    """One row per index_id, the latest delivered; equal stamps are identical copies."""
-    w = Window.partitionBy(S.ROW_ID).orderBy(F.col(S.STAMP).desc())
+def latest_per_id(df: DataFrame, *within: str) -> DataFrame:
+    """One row per index_id, the latest delivered; equal stamps are identical copies.
+
+    ``within`` names columns that follow from index_id and by which rows already lie together.
+    """
+    w = Window.partitionBy(*within, S.ROW_ID).orderBy(F.col(S.STAMP).desc())
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 

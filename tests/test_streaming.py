@@ -7,6 +7,7 @@ import shutil
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from panelforge.jobs.ingest import ingest
@@ -61,3 +62,19 @@ def test_upsert_in_small_batches_with_restart_and_replay(spark, odd_dir, tmp_pat
     newer.to_parquet(late / "delivery.parquet", coerce_timestamps="us", index=False)
     resumed = _sorted(run_upsert(spark, str(late), target, str(tmp_path / "other-checkpoint")))
     assert len(resumed) == len(expected) and (resumed.stations == -1.0).sum() == newer.index_id.nunique()
+
+
+def test_a_small_batch_rewrites_only_its_parts_and_a_moved_row_stays_single(spark, odd_dir, tmp_path):
+    delivered = spark.read.parquet(os.path.join(odd_dir, "adoption_panel.parquet"))
+    target = UpsertTarget(spark, str(tmp_path / "table"), parts=16)
+    target.merge(delivered)
+    before, n = target.newest()[2], target.read().count()
+    one = target.read().filter("year = 2020").orderBy("index_id").first()
+    # A made-up revision that moves one observation to another year.
+    revision = delivered.filter(delivered.index_id == one.index_id).limit(1)
+    revision = revision.withColumns({"year": F.lit(2021), "delivered_at": F.lit("2031-01-01").cast("timestamp")})
+    UpsertTarget(spark, str(tmp_path / "table")).merge(revision)
+    after = target.newest()[2]
+    assert len([p for p in after if after[p] != before.get(p)]) == 1
+    assert target.read().count() == n
+    assert [r.year for r in target.read().filter(F.col("index_id") == one.index_id).collect()] == [2021]
