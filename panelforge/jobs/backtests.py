@@ -61,17 +61,20 @@ def _counts(per_year: dict) -> dict:
 MOMENT_COLS = [*S.FEATURES, S.TARGET, LOG_TARGET, YEAR_TERM]
 
 
+def _rows_per_year(spark: SparkSession, tables_dir: str) -> dict[int, int]:
+    rows = model_rows(current_panel(spark, tables_dir))
+    return {r[S.PERIOD]: r["n"] for r in rows.groupBy(S.PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def expanding_fold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expanding folds over present years: all earlier years train, test years 2017 to 2022."""
-    rows = _model_frame(spark, tables_dir)
-    counts = {r[S.PERIOD]: r["n"] for r in rows.groupBy(S.PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = _rows_per_year(spark, tables_dir)
     return B.fold_table(spark, B.expanding_folds(list(counts), 2017, 2022), counts)
 
 
 def sliding_fold_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding folds: the three latest present years before a test year train."""
-    rows = _model_frame(spark, tables_dir)
-    counts = {r[S.PERIOD]: r["n"] for r in rows.groupBy(S.PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = _rows_per_year(spark, tables_dir)
     return B.fold_table(spark, B.sliding_folds_observed(list(counts), 3), counts)
 
 
@@ -242,7 +245,7 @@ CHANGE_FEATURES = [f"{c}_yoy_pct_change" for c in S.FEATURES]
 
 def backtest_change_pcr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding three-year PCR on year-on-year changes, screening near-constant features per fold."""
-    changes = period_change(current_panel(spark, tables_dir), S.ENTITY, S.PERIOD, [S.TARGET, *S.FEATURES])
+    changes = cut_lineage(period_change(current_panel(spark, tables_dir), S.ENTITY, S.PERIOD, [S.TARGET, *S.FEATURES]), "changes")
     cols = [*CHANGE_FEATURES, CHANGE_TARGET]
     per_year = grouped_moments(changes, cols, by=S.PERIOD)
     folds = B.sliding_folds_calendar(list(per_year), 3)

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelforge import schema as S
-from panelforge.jobs import backtests, components, diagnostics, regression
+from panelforge.jobs import backtests, components, diagnostics, features, regression
 from test_model_jobs import _pcr_predict
 
 
@@ -86,6 +86,33 @@ def test_expanding_backtest_with_the_year_beside_the_components(spark, tables, r
         assert found.loc[t, "rmse"] == pytest.approx(rmse(test[S.TARGET] - regressors(test) @ beta), rel=1e-6)
 
 
+def varies_enough(values):
+    """Not nearly constant: the two commonest values are balanced, or a tenth of all values are distinct."""
+    counts = pd.Series(values).value_counts()
+    if len(counts) < 2:
+        return False
+    return counts.iloc[0] / counts.iloc[1] <= 95 / 5 or 100 * len(counts) / len(values) > 10
+
+
+def test_change_backtest_screens_features_in_every_fold(spark, tables):
+    changes = features.yoy_change_table(spark, tables).toPandas()
+    target, inputs = backtests.CHANGE_TARGET, backtests.CHANGE_FEATURES
+    found = backtests.backtest_change_pcr(spark, tables).toPandas().set_index("predicted_year")
+    assert len(found) > 0
+    for t, row in found.iterrows():
+        train, test = changes[changes[S.PERIOD].between(t - 3, t - 1)], changes[changes[S.PERIOD] == t]
+        kept = [c for c in inputs if varies_enough(train[c])]
+        x, y = train[kept].to_numpy(float), train[target].to_numpy(float)
+        mean, sd = x.mean(axis=0), x.std(axis=0, ddof=1)
+        values, vectors = np.linalg.eigh(np.corrcoef(x, rowvar=False))
+        vectors = vectors[:, np.argsort(-values)[: min(3, len(kept), len(train) - 1)]]
+        beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x)), (x - mean) / sd @ vectors]), y, rcond=None)
+        fitted = beta[0] + (test[kept].to_numpy(float) - mean) / sd @ vectors @ beta[1:]
+        assert row.n_features == len(kept)
+        assert row.model_rmse == pytest.approx(rmse(test[target] - fitted), rel=1e-6)
+        assert row.baseline_rmse == pytest.approx(rmse(test[target] - y.mean()), rel=1e-9)
+
+
 def test_error_drift_follows_the_ridge_backtest(spark, tables):
     folds = backtests.backtest_ridge(spark, tables).toPandas().set_index("test_year")
     found = backtests.error_drift(spark, tables).toPandas().set_index("test_year")
