@@ -191,3 +191,31 @@ def test_party_ellipses_lie_on_the_component_scores(spark, tables, panel):
         # The 0.95 quantile of F with 2 and n - 1 degrees of freedom has a closed form.
         radius = np.sqrt((n - 1) * (0.05 ** (-2 / (n - 1)) - 1))
         assert (row.major_axis, row.minor_axis) == pytest.approx((radius * np.sqrt(large), radius * np.sqrt(max(small, 0))), rel=1e-6)
+
+
+def test_component_and_ridge_regressions_and_errors_by_state(spark, tables, rows):
+    x, y = rows[S.FEATURES].to_numpy(float), rows[S.TARGET].to_numpy(float)
+    found = regression.pcr_fit(spark, tables).toPandas().set_index("term")
+    values, vectors = np.linalg.eigh(np.corrcoef(x, rowvar=False))
+    vectors = vectors[:, np.argsort(-values)[:2]]
+    vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), [0, 1]])
+    scores = np.column_stack([np.ones(len(x)), (x - x.mean(axis=0)) / x.std(axis=0, ddof=1) @ vectors])
+    beta, rss, *_ = np.linalg.lstsq(scores, y, rcond=None)
+    error = np.sqrt(np.diag(np.linalg.inv(scores.T @ scores)) * rss[0] / (len(x) - 3))
+    terms = found.loc[["intercept", "pc1", "pc2"]]
+    assert terms.estimate.to_numpy() == pytest.approx(beta, rel=1e-6)
+    assert terms.std_error.to_numpy() == pytest.approx(error, rel=1e-6)
+    assert terms.r2.to_numpy() == pytest.approx(1 - rss[0] / ((y - y.mean()) ** 2).sum())
+
+    found = regression.ridge_fit(spark, tables).toPandas().set_index("term").coefficient
+    z, target = (x - x.mean(axis=0)) / x.std(axis=0), np.log1p(y)
+    slopes = np.linalg.solve(z.T @ z + np.eye(z.shape[1]), z.T @ (target - target.mean()))
+    assert found[["intercept", *S.FEATURES]].to_numpy() == pytest.approx([target.mean(), *slopes], rel=1e-6)
+
+    found = regression.error_metrics(spark, tables).toPandas().set_index(S.GROUP)
+    fits = regression.ols_intervals(spark, tables).toPandas().merge(rows, on=S.ROW_ID)
+    assert set(found.index) == set(fits[S.GROUP])
+    for state, part in fits.groupby(S.GROUP):
+        errors = part[S.TARGET] - part.fit
+        expected = (len(part), rmse(errors), errors.abs().mean(), part[S.TARGET].std())
+        assert tuple(found.loc[state, ["n", "rmse", "mae", "actual_sd"]]) == pytest.approx(expected, nan_ok=True)
