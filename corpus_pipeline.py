@@ -39,7 +39,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, cut to the words taken."""
+    """Documents as often as the mix of sources takes them; of those taken in part, each unbroken run of words."""
     return mixed_documents(docs, shards=SHARDS)
 
 

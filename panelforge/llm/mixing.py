@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelforge.config import cut_lineage
 from panelforge.llm.sharding import range_of
-from panelforge.llm.text import constant_array, text_or_empty, word_count, words
+from panelforge.llm.text import BLANKS, constant_array, let, text_or_empty, word_count
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -28,6 +28,8 @@ MAX_PASSES = 2
 BLOCK_WORDS = 256
 # Parts of a source's stream that are laid out side by side.
 STREAM_PARTS = 256
+# Between a blank and the word after it.
+WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
 @dataclass(frozen=True)
@@ -163,24 +165,35 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
     return mix.documents.join(taken, ["source_no", "start"], "left").select("doc_id", "size", "source_size", "target", found.alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents: the columns of ``docs``, one row per document and pass over its source.
+def word_runs(text: Column, runs: Column) -> Column:
+    """The stretches of a text that hold its words ``first`` to ``last`` - 1 for each of ``runs``, cut out unchanged."""
+    with_blanks = F.split(F.btrim(text_or_empty(text), F.lit(BLANKS)), WORD_START)
+    return let(with_blanks, lambda w: F.transform(runs, lambda r: F.rtrim(F.array_join(F.slice(w, (r["first"] + 1).cast("int"), (r["last"] - r["first"]).cast("int")), ""), F.lit(BLANKS))))
+
 
-    A document drawn whole keeps its text unchanged; of one drawn in part the
-    drawn words remain, joined by blanks, and ``n_chars``, where present, is
-    counted anew.  Documents that no pass draws, such as those without words,
-    are absent.  Rows equal in id and text all follow the draws of the first.
-    Takes the options of mix_sources.
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix as documents: the columns of ``docs``, one row per unbroken run of drawn words.
+
+    A document that a pass over its source draws whole gives one row with its
+    text unchanged.  Of one drawn in part, every run of neighbouring blocks
+    gives a row of its own, cut from the text with its line breaks, so no row
+    joins words that were apart; ``n_chars``, where present, is counted anew.
+    Documents that no pass draws, such as those without words, are absent.
+    Rows equal in id and text all follow the draws of the first.  Takes the
+    options of mix_sources.
     """
     mix = mix_sources(docs, **options)
     drawn = mix.pieces.join(mix.slots.select("source_no", "pass", "block"), ["source_no", "block"])
     parts = drawn.groupBy("source_no", "start", "pass").agg(F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("parts"), F.sum("n_words").alias("drawn_words"))
+    # A run begins where no drawn part ends, and ends where none begins.
+    begins, ends = F.transform("parts", lambda p: p["from_word"]), F.transform("parts", lambda p: p["from_word"] + p["n_words"])
+    runs = F.arrays_zip(F.array_except(begins, ends).alias("first"), F.array_except(ends, begins).alias("last"))
+    parts = parts.select("source_no", "start", "drawn_words", runs.alias("runs"))
     firsts = mix.documents.where("size > 0").groupBy(F.col("doc_id").alias("of_id"), F.col("tag").alias("of_tag"), "size").agg(F.min(F.struct("source_no", "start")).alias("at")).select("of_id", "of_tag", "size", "at.*")
-    draws = firsts.join(parts, ["source_no", "start"]).select("of_id", "of_tag", "parts", (F.col("drawn_words") == F.col("size")).alias("whole"))
+    draws = firsts.join(parts, ["source_no", "start"]).select("of_id", "of_tag", "runs", (F.col("drawn_words") == F.col("size")).alias("whole"))
     same = (F.xxhash64("doc_id", "text") == F.col("of_tag")) & F.col("doc_id").eqNullSafe(F.col("of_id"))
-    found = words(F.col("text"))
-    some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(F.col("found_words"), (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))), " ")
-    mixed = docs.join(draws, same).withColumn("found_words", F.when(~F.col("whole"), found)).withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(some))
+    texts = F.when(F.col("whole"), F.array("text")).otherwise(word_runs(F.col("text"), F.col("runs")))
+    mixed = docs.join(draws, same).withColumn("text", F.explode(texts))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length(text_or_empty(F.col("text"))).cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)

@@ -147,6 +147,15 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == mixing.taken_words(distinct, block_words=64).agg(F.sum("taken")).first()[0]
 
 
+def test_documents_drawn_in_part_give_unbroken_runs_with_their_line_breaks(spark):
+    texts = {i: "\n  " + "".join(f"w{i}x{k}" + ("\n\n" if k % 7 == 0 else " \t" if k % 5 == 0 else " ") for k in range(100 + 37 * i)) for i in range(12)}
+    docs = spark.createDataFrame([(i, t, f"src{i % 3}", len(t)) for i, t in texts.items()], "doc_id long, text string, source string, n_chars long")
+    mixed = mixing.mixed_documents(docs, block_words=16).collect()
+    assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in mixed)
+    assert any(r.text != texts[r.doc_id] and "\n\n" in r.text for r in mixed) and len(mixed) > 2 * len(texts)
+    assert sum(len(WORD.findall(r.text)) for r in mixed) == mixing.taken_words(docs, block_words=16).agg(F.sum("taken")).first()[0]
+
+
 def test_targets_stop_at_two_passes_and_reshare_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
