@@ -5,6 +5,8 @@ are hashed after removing marks, case and spacing; a line quoted once is
 looked up among the lines other messages wrote themselves.  The message that
 wrote most of what is quoted becomes the parent, and following parents up
 to the first message gives the conversation and each message's place in it.
+Where the message answered is missing or blank, what it quoted in turn still
+names the one before it, so deeper levels of quotation link as well.
 """
 
 from __future__ import annotations
@@ -45,13 +47,13 @@ def line_hash(line: Column) -> Column:
 def written_before(quotes: DataFrame, lines: DataFrame) -> DataFrame:
     """Match each quoted line to the latest earlier message that wrote it.
 
-    ``quotes`` has (message_id, sent, hash, weight), ``lines`` (message_id,
-    sent, hash).  Both are laid on one time line per hash and cut into
+    ``quotes`` has (message_id, sent, hash, level, weight), ``lines``
+    (message_id, sent, hash).  Both are laid on one time line per hash and cut into
     slices; each slice starts from the last writer of the slices before it,
     so the rows of a very common line are spread over many tasks.
     """
-    either = quotes.select("hash", "sent", F.col("message_id").alias("reply"), "weight", F.lit(None).cast("struct<sent:bigint,message_id:bigint>").alias("writer")).union(
-        lines.select("hash", "sent", F.lit(None).cast("bigint"), F.lit(None).cast("bigint"), F.struct("sent", "message_id"))
+    either = quotes.select("hash", "sent", F.col("message_id").alias("reply"), "level", "weight", F.lit(None).cast("struct<sent:bigint,message_id:bigint>").alias("writer")).union(
+        lines.select("hash", "sent", F.lit(None).cast("bigint"), F.lit(None).cast("int"), F.lit(None).cast("bigint"), F.struct("sent", "message_id"))
     )
     ends = lines.agg(F.min("sent"), F.max("sent")).first()
     low, width = ends[0] or 0, max(1, ((ends[1] or 0) - (ends[0] or 0)) // TIME_SLICES + 1)
@@ -64,17 +66,17 @@ def written_before(quotes: DataFrame, lines: DataFrame) -> DataFrame:
     # A writer at the same moment as the reply does not count as earlier.
     so_far = Window.partitionBy("hash", "slice").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
     found = wanted.withColumn("inside", F.max("writer").over(so_far)).where("reply is not null").join(carried, ["hash", "slice"])
-    return found.select("reply", "weight", F.coalesce("inside", "carried").alias("writer")).where("writer is not null")
+    return found.select("reply", "level", "weight", F.coalesce("inside", "carried").alias("writer")).where("writer is not null")
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """(message_id, parent_id) for every message that quotes an earlier one at the first level."""
+    """(message_id, parent_id) for every message that quotes an earlier one, by the first level at which it does."""
     parts = messages.select("message_id", "sent", F.explode(quoted_lines(F.col("text"))).alias("part")).select("message_id", "sent", "part.*")
     parts = parts.where(F.btrim("line", F.lit(BLANKS)) != "").select("message_id", "sent", "level", line_hash(F.col("line")).alias("hash"), F.length("line").cast("long").alias("weight"))
-    parts = cut_lineage(parts.where("level < 2"), "lines")
-    found = written_before(parts.where("level = 1"), parts.where("level = 0"))
-    votes = found.groupBy("reply", "writer").agg(F.sum("weight").alias("weight"))
-    best = votes.groupBy("reply").agg(F.max(F.struct("weight", "writer")).alias("best"))
+    parts = cut_lineage(parts, "lines")
+    found = written_before(parts.where("level > 0"), parts.where("level = 0"))
+    votes = found.groupBy("reply", "level", "writer").agg(F.sum("weight").alias("weight"))
+    best = votes.groupBy("reply").agg(F.max(F.struct(-F.col("level"), "weight", "writer")).alias("best"))
     return best.select(F.col("reply").alias("message_id"), F.col("best.writer.message_id").alias("parent_id"))
 
 

@@ -215,6 +215,17 @@ def test_replies_are_ordered_without_their_quotations(spark):
     assert quotations.conversations(spark.createDataFrame([], "message_id long, sent long, role string, text string")).count() == 0
 
 
+def test_deeper_quotations_link_where_the_message_between_is_missing(spark):
+    mails = [
+        (1, 10, "ann", "Shall we meet?"),
+        (2, 20, "bob", "> Shall we meet?\n"),
+        (3, 30, "ann", "> > Shall we meet?\nAre you there?"),
+        (5, 50, "bob", "> > > Shall we meet?\n> > Are you there?\n> A lost reply\nSorry, yes."),
+    ]
+    found = quotations.conversations(spark.createDataFrame(mails, "message_id long, sent long, role string, text string"))
+    assert {r.message_id: (r.conversation_id, r.parent_id) for r in found.collect()} == {1: (1, None), 2: (1, 1), 3: (1, 1), 5: (1, 3)}
+
+
 @pytest.mark.parametrize(("score", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
 def test_classifiers_rank_held_out_texts(spark, score, label):
     """Marked texts carry an insult and shout; they are the positive class for one label, the negative for the other."""
