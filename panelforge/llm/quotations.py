@@ -1,12 +1,17 @@
 """Conversations from quoting messages, such as mail or forum posts.
 
-A reply quotes what it answers, each line led by a ``>`` per level.  Lines
-are hashed after removing marks, case and spacing; a line quoted once is
-looked up among the lines other messages wrote themselves.  The message that
-wrote most of what is quoted becomes the parent, and following parents up
-to the first message gives the conversation and each message's place in it.
-Where the message answered is missing or blank, what it quoted in turn still
-names the one before it, so deeper levels of quotation link as well.
+A reply quotes what it answers, each line led by a ``>`` per level.  All that
+a message quotes at one level is a passage.  Passages are hashed without
+marks, case, spacing and line breaks, and looked up among the texts that
+earlier messages wrote themselves; together with the passage one level
+deeper first, which tells apart equal texts of different conversations.
+Where no message wrote the whole passage, single lines and pairs of lines
+name candidates, and the one that wrote most of the passage is taken.
+
+The message found becomes the parent, and following parents up to the first
+message gives the conversation and each message's place in it.  Where the
+message answered is missing or blank, what it quoted in turn still names the
+one before it, so deeper levels of quotation link as well.
 """
 
 from __future__ import annotations
@@ -40,25 +45,26 @@ def own_text(text: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """Equal for lines that differ in case and blanks only."""
+    """Equal for lines or passages that differ in case and blanks only."""
     return F.xxhash64(F.lower(F.btrim(F.regexp_replace(line, r"\s+", " "))))
 
 
-def written_before(quotes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Match each quoted line to the latest earlier message that wrote it.
+def written_before(quotes: DataFrame, writings: DataFrame) -> DataFrame:
+    """Match each quoted hash to the latest earlier message that wrote it.
 
-    ``quotes`` has (message_id, sent, hash, level, weight), ``lines``
-    (message_id, sent, hash).  Both are laid on one time line per hash and cut into
-    slices; each slice starts from the last writer of the slices before it,
-    so the rows of a very common line are spread over many tasks.
+    ``quotes`` has (message_id, sent, hash, level, rank), ``writings``
+    (message_id, sent, hash).  Both are laid on one time line per hash and cut
+    into slices; each slice starts from the last writer of the slices before
+    it, so the rows of a very common hash are spread over many tasks.  Returns
+    (reply, level, rank, writer).
     """
-    either = quotes.select("hash", "sent", F.col("message_id").alias("reply"), "level", "weight", F.lit(None).cast("struct<sent:bigint,message_id:bigint>").alias("writer")).union(
-        lines.select("hash", "sent", F.lit(None).cast("bigint"), F.lit(None).cast("int"), F.lit(None).cast("bigint"), F.struct("sent", "message_id"))
+    either = quotes.select("hash", "sent", F.col("message_id").alias("reply"), "level", "rank", F.lit(None).cast("struct<sent:bigint,message_id:bigint>").alias("writer")).union(
+        writings.select("hash", "sent", F.lit(None).cast("bigint"), F.lit(None).cast("int"), F.lit(None).cast("int"), F.struct("sent", "message_id"))
     )
-    ends = lines.agg(F.min("sent"), F.max("sent")).first()
+    ends = writings.agg(F.min("sent"), F.max("sent")).first()
     low, width = ends[0] or 0, max(1, ((ends[1] or 0) - (ends[0] or 0)) // TIME_SLICES + 1)
     sliced = either.withColumn("slice", F.floor((F.col("sent") - low) / width))
-    # Only lines that someone quotes matter.
+    # Only what someone quotes matters.
     wanted = sliced.join(quotes.select("hash").distinct(), "hash", "left_semi")
     latest = wanted.groupBy("hash", "slice").agg(F.max("writer").alias("latest"))
     earlier = Window.partitionBy("hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,17 +72,74 @@ def written_before(quotes: DataFrame, lines: DataFrame) -> DataFrame:
     # A writer at the same moment as the reply does not count as earlier.
     so_far = Window.partitionBy("hash", "slice").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
     found = wanted.withColumn("inside", F.max("writer").over(so_far)).where("reply is not null").join(carried, ["hash", "slice"])
-    return found.select("reply", "level", "weight", F.coalesce("inside", "carried").alias("writer")).where("writer is not null")
+    return found.select("reply", "level", "rank", F.coalesce("inside", "carried").alias("writer")).where("writer is not null")
+
+
+def passages(messages: DataFrame) -> DataFrame:
+    """(message_id, sent, level, alone, nested) for every level at which a message has text.
+
+    ``alone`` is the hash of the passage, ``nested`` that of the passage and
+    the one a level deeper, null where there is none deeper.
+    """
+    filled = F.filter(quoted_lines(F.col("text")), lambda part: F.btrim(part["line"], F.lit(BLANKS)) != "")
+    parsed = messages.select("message_id", "sent", filled.alias("parts"))
+
+    def joined(level: Column) -> Column:
+        return line_hash(F.array_join(F.transform(F.filter("parts", lambda part: part["level"] == level), lambda part: part["line"]), " "))
+
+    levels = F.array_sort(F.array_distinct(F.transform("parts", lambda part: part["level"])))
+    hashed = parsed.select("message_id", "sent", F.transform(levels, lambda level: F.struct(level.alias("level"), joined(level).alias("alone"))).alias("found"))
+    deeper = F.transform("found", lambda one: F.struct(one["level"].alias("level"), one["alone"].alias("alone"), F.get(F.filter("found", lambda other: other["level"] == one["level"] + 1)["alone"], F.lit(0)).alias("next")))
+    each = hashed.select("message_id", "sent", F.inline(deeper))
+    return each.select("message_id", "sent", "level", "alone", F.when(F.col("next").isNotNull(), F.xxhash64("alone", "next")).alias("nested"))
+
+
+def passage_writers(found: DataFrame) -> DataFrame:
+    """(reply, level, writer): the first level of each reply that an earlier message wrote as a whole."""
+    keys = F.explode(F.array(F.struct(F.lit(0).alias("rank"), F.col("alone").alias("hash")), F.struct(F.lit(1).alias("rank"), F.col("nested").alias("hash")))).alias("key")
+    keyed = found.select("message_id", "sent", "level", keys).select("message_id", "sent", "level", "key.*").where("hash is not null")
+    matched = written_before(keyed.where("level > 0"), keyed.where("level = 0"))
+    best = matched.groupBy("reply").agg(F.max(F.struct(-F.col("level"), "rank", "writer")).alias("best"))
+    return best.select("reply", (-F.col("best.col1")).alias("level"), "best.writer")
+
+
+def line_writers(messages: DataFrame, open_levels: DataFrame) -> DataFrame:
+    """(reply, level, most, weight, writer): who wrote how much of the passages in ``open_levels`` (message_id, level).
+
+    The latest earlier writers of each line and of each two neighbouring lines
+    are candidates, and every candidate is credited with all lines it wrote.
+    ``most`` tells whether these are at least half of the passage.
+    """
+    filled = F.filter(quoted_lines(F.col("text")), lambda part: F.btrim(part["line"], F.lit(BLANKS)) != "")
+    lines = messages.select("message_id", "sent", F.posexplode(filled).alias("place", "part")).select("message_id", "sent", "place", "part.level", line_hash(F.col("part.line")).alias("hash"), F.length("part.line").cast("long").alias("weight"))
+    lines = lines.join(open_levels.withColumn("open", F.lit(True)), ["message_id", "level"], "left").where("open or level = 0")
+    following = F.lead("hash").over(Window.partitionBy("message_id", "level").orderBy("place"))
+    lines = cut_lineage(lines.withColumn("pair", F.xxhash64("hash", following)), "lines")
+    keyed = lines.select("message_id", "sent", "level", F.lit(0).alias("rank"), F.explode(F.array("hash", "pair")).alias("hash"))
+    candidates = written_before(keyed.where("level > 0"), keyed.where("level = 0")).select("reply", "level", "writer").distinct()
+    quoted = lines.where("level > 0").groupBy(F.col("message_id").alias("reply"), "level", "hash").agg(F.sum("weight").alias("weight"))
+    whole = quoted.groupBy("reply", "level").agg(F.sum("weight").alias("whole"))
+    own = lines.where("level = 0").select(F.col("message_id").alias("writer_id"), "hash").distinct()
+    credited = candidates.withColumn("writer_id", F.col("writer.message_id")).join(quoted, ["reply", "level"]).join(own, ["writer_id", "hash"])
+    votes = credited.groupBy("reply", "level", "writer").agg(F.sum("weight").alias("weight")).join(whole, ["reply", "level"])
+    return votes.select("reply", "level", (2 * F.col("weight") >= F.col("whole")).alias("most"), "weight", "writer")
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """(message_id, parent_id) for every message that quotes an earlier one, by the first level at which it does."""
-    parts = messages.select("message_id", "sent", F.explode(quoted_lines(F.col("text"))).alias("part")).select("message_id", "sent", "part.*")
-    parts = parts.where(F.btrim("line", F.lit(BLANKS)) != "").select("message_id", "sent", "level", line_hash(F.col("line")).alias("hash"), F.length("line").cast("long").alias("weight"))
-    parts = cut_lineage(parts, "lines")
-    found = written_before(parts.where("level > 0"), parts.where("level = 0"))
-    votes = found.groupBy("reply", "level", "writer").agg(F.sum("weight").alias("weight"))
-    best = votes.groupBy("reply").agg(F.max(F.struct(-F.col("level"), "weight", "writer")).alias("best"))
+    """(message_id, parent_id) for every message that quotes an earlier one.
+
+    The first level of quotation whose passage an earlier message wrote, as a
+    whole or at least half of it, names the parent.  Only without any such
+    level does a smaller part count.
+    """
+    found = cut_lineage(passages(messages), "passages")
+    whole = cut_lineage(passage_writers(found), "writers")
+    reached = whole.select(F.col("reply").alias("message_id"), F.col("level").alias("reached"))
+    open_levels = cut_lineage(found.where("level > 0").join(reached, "message_id", "left").where("reached is null or level < reached").select("message_id", "level"), "open")
+    choices = whole.select("reply", "level", F.lit(True).alias("most"), F.lit(0).cast("long").alias("weight"), "writer")
+    if not open_levels.isEmpty():
+        choices = choices.union(line_writers(messages, open_levels))
+    best = choices.groupBy("reply").agg(F.max(F.struct("most", -F.col("level"), "weight", "writer")).alias("best"))
     return best.select(F.col("reply").alias("message_id"), F.col("best.writer.message_id").alias("parent_id"))
 
 

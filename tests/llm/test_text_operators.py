@@ -226,6 +226,21 @@ def test_deeper_quotations_link_where_the_message_between_is_missing(spark):
     assert {r.message_id: (r.conversation_id, r.parent_id) for r in found.collect()} == {1: (1, None), 2: (1, 1), 3: (1, 1), 5: (1, 3)}
 
 
+def test_replies_of_interleaved_threads_stay_in_their_own(spark):
+    mails = [
+        (1, 10, "ann", "Report\nPlease read the long attached report.\nThanks"),
+        (2, 20, "bob", "Budget\nPlease read the long attached report.\nRegards"),
+        (3, 30, "cat", "> Report\n> Please read the long\n> attached report.\n> Thanks\nDone."),
+        (4, 40, "dan", "> Budget\n> Please read the long attached report.\n> Regards\nDone."),
+        # Equal texts, told apart by what they quote.
+        (5, 50, "ann", "> > Report\n> > Please read the long attached report.\n> > Thanks\n> Done.\nGreat."),
+        # Parts of a passage, whose longest line another thread repeated later.
+        (6, 60, "eve", "> Report\n> Please read the long attached report.\nWhere is it?"),
+    ]
+    found = quotations.conversations(spark.createDataFrame(mails, "message_id long, sent long, role string, text string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 1}
+
+
 @pytest.mark.parametrize(("score", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
 def test_classifiers_rank_held_out_texts(spark, score, label):
     """Marked texts carry an insult and shout; they are the positive class for one label, the negative for the other."""
