@@ -28,9 +28,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; documents without an id pass."""
-    groups = near_duplicates(docs, shingle_words=3, radius=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near copies: that with the smallest id, a null id last.
+
+    Ids may be null or repeated, so rows are told apart by a key of their own,
+    written with them because it would not be the same when computed again.
+    """
+    keyed = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, radius=2)
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    members = cut_lineage(members, "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")).alias("first"))
+    others = members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key")
+    return keyed.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

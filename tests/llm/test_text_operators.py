@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelforge.llm import decontamination, mixing, pii, quality_rules, quotations, sharding, simhash, url_rules
 from panelforge.llm.components import connected_components
 from panelforge.llm.labelled import id_fold
@@ -103,6 +104,13 @@ def test_near_duplicates_group_copies_and_blank_texts(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays_whatever_its_id(spark):
+    a, b, c = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(None, a), (None, a), (5, b), (5, b), (7, b), (7, c), (None, c), (3, prose(14, 80))]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, a), (5, b), (7, c), rows[-1]])
+
+
 def test_contained_items_match_shingle_sets(spark, docs, nothing):
     hidden = " ".join(prose(1, 30_000).split()[20_000:20_040])
     changed = " ".join([*prose(3, 90).split()[:30], "unlike", "words"])
