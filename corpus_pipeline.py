@@ -20,6 +20,8 @@ from panelforge.llm.simhash import near_duplicates
 from panelforge.sources.tables import read_table
 
 SHARDS = 40
+# Shorter benchmark items are everyday phrases, whose presence does not show a leak.
+LEAK_WORDS = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +45,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return docs.where(F.size(contained_items(F.col("text"), read_table(spark, tables_dir, "benchmark"))) == 0)
+    """Documents that contain no benchmark item of LEAK_WORDS words or more."""
+    return docs.where(F.size(contained_items(F.col("text"), read_table(spark, tables_dir, "benchmark"), least_words=LEAK_WORDS)) == 0)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ documents are probed for them.  Items are partitioned by size, and each
 partition keeps just enough hashes that a containing document must hold one
 of them: of n shingles at containment c it may lack n - ceil(c * n), so one
 more than that is enough.  Candidates are verified on the shingles
-themselves, so the result is exact.
+themselves, so the result is exact.  Items of fewer words than a shingle are
+looked up among the document's runs of their own length.
 """
 
 from __future__ import annotations
@@ -46,13 +47,18 @@ def _hashes(runs: list[str]) -> np.ndarray:
 
 
 class ItemIndex:
-    """Items by their smallest shingle hashes, as many for each size as containment ``share`` calls for."""
+    """Items by their smallest shingle hashes, as many for each size as containment ``share`` calls for; short ones by their words."""
 
     def __init__(self, items: list[tuple[int, str | None]], size: int, share: float):
         self.size, self.share = size, share
         self.items = [(item_id, frozenset(shingles(text, size))) for item_id, text in items]
         by_hash: dict[int, list[int]] = {}
+        self.short: dict[int, dict[str, list[int]]] = {}
         for place, (_, runs) in enumerate(self.items):
+            length = min((len(run.split(" ")) for run in runs), default=size)
+            if length < size:
+                self.short.setdefault(length, {}).setdefault(next(iter(runs)), []).append(place)
+                continue
             spare = len(runs) - math.ceil(share * len(runs) - 1e-9)
             for value in np.sort(_hashes(list(runs)))[: spare + 1].tolist():
                 by_hash.setdefault(value, []).append(place)
@@ -61,6 +67,10 @@ class ItemIndex:
 
     def contained_in(self, text: str | None) -> list[dict]:
         """Items contained in one text, each with its share of shingles found."""
+        short = [place for length, wanted in self.short.items() for run in wanted.keys() & set(shingles(text, length)) for place in wanted[run]]
+        return [{"item_id": self.items[place][0], "containment": 1.0} for place in sorted(short)] + self._long_in(text)
+
+    def _long_in(self, text: str | None) -> list[dict]:
         runs = shingles(text, self.size)
         if not runs or not len(self.keys):
             return []
@@ -77,15 +87,16 @@ class ItemIndex:
         return found
 
 
-def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> Column:
+def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT, least_words: int = 1) -> Column:
     """The benchmark items that each text contains, as an array of (item_id, containment).
 
     ``benchmark`` has ``item_id`` (long) and ``text``; it is read in parts of
     at most ITEMS_AT_ONCE items, each searched by its own pass over the text
     in the same scan.  Items with equal texts are one item, named by the
     smallest id.  Null or wordless texts, on either side, contain nothing and
-    are contained nowhere; an item with fewer words than a shingle is found
-    only in a document of exactly those words.
+    are contained nowhere.  An item with fewer words than a shingle is
+    contained wherever these words follow each other; items with fewer than
+    ``least_words`` are not searched.
     """
     spark = benchmark.sparkSession
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id")).select("item_id", "text")
@@ -102,6 +113,8 @@ def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHI
         return of_batch(text)
 
     for row in items.toLocalIterator():
+        if len(WORD.findall(row["text"])) < least_words:
+            continue
         part.append((row["item_id"], row["text"]))
         if len(part) == ITEMS_AT_ONCE:
             hits, part = F.concat(hits, search(part)), []

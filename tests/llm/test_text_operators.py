@@ -122,6 +122,15 @@ def test_contained_items_match_shingle_sets(spark, docs, nothing):
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "So it is: the Blue, lamp! shines over all of the town"), (2, "the blue river and the lamp of the town"), (3, "blue lamp")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "blue lamp"), (2, "Blue lamp?"), (3, "town"), (4, "shines over all of the town"), (5, "")], "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (3, 1), (3, 2)]
+    least = docs.select("doc_id", decontamination.contained_items(F.col("text"), benchmark, least_words=5).alias("hits")).where("size(hits) > 0")
+    assert [(r.doc_id, [h.item_id for h in r.hits]) for r in least.collect()] == [(1, [4])]
+
+
 def test_shards_are_even_gapless_and_repeatable(spark, docs, nothing):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "the same text again").otherwise(F.repeat(F.lit("ab "), (F.col("id") % 50).cast("int"))).alias("text"))
     placed = sharding.sharded(many, 8).select("doc_id", "size", "shard", "slot").toPandas()
