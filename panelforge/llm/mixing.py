@@ -2,9 +2,8 @@
 
 The documents of each source form one long stream of words, cut into blocks
 of equal length.  The mix is a row of slots, each filled by one block.  How
-many slots a source gets follows from its target; which shard they fall
-into is drawn at random, so the counts of a shard are multinomial, given
-the totals.  Slots take their blocks through a pseudorandom permutation of
+many slots a source gets follows from its target; a fixed stride spreads
+them evenly over the shards.  Slots take their blocks through a pseudorandom permutation of
 the source's block numbers, a new one for every pass over the source, and
 are joined to the blocks by number.
 """
