@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.alignment import token_links
 from panelforge.llm.decontamination import contaminated_documents
+from panelforge.llm.infilling import digests, infilled
 from panelforge.llm.labelled import id_fold
 from panelforge.llm.mixing import taken_words
 from panelforge.llm.pii import personal_data
@@ -14,11 +18,15 @@ from panelforge.llm.quality_votes import quality_scores
 from panelforge.llm.sharding import sharded
 from panelforge.llm.simhash import near_duplicates
 from panelforge.llm.text import utf8_crc32
+from panelforge.llm.token_counts import token_counts
 from panelforge.llm.toxicity import toxicity_scores
 from panelforge.llm.url_rules import judge_urls
+from panelforge.llm.vocabulary import BYTE_LEVEL_FILE, PIECE_FILE, tokenizer_file
 from panelforge.sources.tables import read_table
 
 SHARDS = 40
+# Tokens that a model of common size reads at once.
+TOKEN_LIMIT = 1024
 
 # (verdict, host, path start)
 URL_RULES = (
@@ -84,3 +92,25 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def found_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def counted_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a model of common size."""
+    counts = token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_LEVEL_FILE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the result and of the text restored from it."""
+    made = infilled(read_table(spark, tables_dir, "documents"))
+    return made.withColumn("digests", digests(F.col("frames"), F.col("form"))).select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "digests.*")
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how common their links are."""
+
+    def digest(groups: str) -> str:
+        return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+
+    links = token_links(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_LEVEL_FILE), tokenizer_file(PIECE_FILE), digest)
+    return links.withColumnRenamed("groups", "groups_sha256")
