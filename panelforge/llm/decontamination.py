@@ -31,11 +31,15 @@ CONTAINMENT = 0.8
 ITEMS_AT_ONCE = 50_000
 
 HITS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("containment", T.DoubleType())]))
-WORD = re.compile(r"[^\W_]+")
+# Letters of scripts written without spaces, each of which counts as a word: Thai to Burmese, Khmer, kana, Chinese.
+_SINGLE = "".join(f"{chr(first)}-{chr(last)}" for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)))
+# Accents and vowel signs that follow a letter and belong to its word: combining, Hebrew, Arabic and Indic ones.
+_MARKS = "".join(f"{chr(first)}-{chr(last)}" for first, last in ((0x0300, 0x036F), (0x0591, 0x05C7), (0x0610, 0x061A), (0x064B, 0x065F), (0x0900, 0x0963), (0x0980, 0x0DF3)))
+WORD = re.compile(rf"[^\W_{_SINGLE}]+(?:[{_MARKS}]+[^\W_{_SINGLE}]*)*|[{_SINGLE}]")
 
 
 def shingles(text: str | None, size: int) -> list[str]:
-    """Word runs of one text: letters and digits only, lower case; a shorter text is one run, an empty one none."""
+    """Word runs of one text: letters and digits only, lower case, a script without spaces letter by letter; a shorter text is one run, an empty one none."""
     found = WORD.findall((text or "").lower())
     if not found:
         return []
@@ -87,7 +91,7 @@ class ItemIndex:
         return found
 
 
-def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT, least_words: int = 1) -> Column:
+def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT, least_words: int = 1, most_words: float = math.inf) -> Column:
     """The benchmark items that each text contains, as an array of (item_id, containment).
 
     ``benchmark`` has ``item_id`` (long) and ``text``; it is read in parts of
@@ -95,8 +99,8 @@ def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHI
     in the same scan.  Items with equal texts are one item, named by the
     smallest id.  Null or wordless texts, on either side, contain nothing and
     are contained nowhere.  An item with fewer words than a shingle is
-    contained wherever these words follow each other; items with fewer than
-    ``least_words`` are not searched.
+    contained wherever these words follow each other; only items
+    of ``least_words`` to ``most_words`` are searched.
     """
     spark = benchmark.sparkSession
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id")).select("item_id", "text")
@@ -113,7 +117,7 @@ def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHI
         return of_batch(text)
 
     for row in items.toLocalIterator():
-        if len(WORD.findall(row["text"])) < least_words:
+        if not least_words <= len(WORD.findall(row["text"])) <= most_words:
             continue
         part.append((row["item_id"], row["text"]))
         if len(part) == ITEMS_AT_ONCE:
@@ -125,7 +129,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, shingle_words:
     """One row per document and benchmark item contained in it: ``doc_id``, ``item_id``, ``containment``.
 
     ``docs`` has ``doc_id`` and ``text``; repeated rows give repeated results
-    and clean documents give none.
+    and clean documents give none.  Of items with equal texts all are listed.
     """
     hits = contained_items(F.col("text"), benchmark, shingle_words, containment)
-    return docs.select("doc_id", hits.alias("hits")).select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+    found = docs.select("doc_id", hits.alias("hits")).select("doc_id", F.explode("hits").alias("hit"))
+    # The search names an item by the smallest id with its text; here follow all ids of texts that have several.
+    several = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = benchmark.join(several, "text").select("first", F.struct("item_id").alias("member"))
+    item = F.when(F.col("member").isNull(), F.col("hit.item_id")).otherwise(F.col("member.item_id"))
+    return found.join(members, F.col("hit.item_id") == F.col("first"), "left").select("doc_id", item.alias("item_id"), "hit.containment")

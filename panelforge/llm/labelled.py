@@ -20,10 +20,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, train: Colum
     """About ``max_rows`` labelled texts at most: ``doc_id``, ``text`` and ``label`` (0 or 1).
 
     ``train`` is a condition on ``doc_id`` that rows must meet to be learned
-    from.  Rows without an id or label are left out.  The sampled labels are
-    bounded, so they go to every task and no text is moved.
+    from.  Rows without an id or label, and ids whose labels contradict each
+    other, are left out.  The sampled labels are bounded, so they go to every task and no text is moved.
     """
-    usable = labels.select("doc_id", F.col(label).cast("double").alias("label")).where(F.col("label").isin(0.0, 1.0) & F.col("doc_id").isNotNull() & train).dropDuplicates(["doc_id"])
+    usable = labels.select("doc_id", F.col(label).cast("double").alias("label")).where(F.col("label").isin(0.0, 1.0) & F.col("doc_id").isNotNull() & train)
+    usable = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where(F.col("label").isin(0.0, 1.0))
     share = min(1.0, max_rows / max(usable.count(), 1))
     drawn = usable.where(uniform(F.col("doc_id"), "sample") < share)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")

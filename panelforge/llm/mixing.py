@@ -2,8 +2,9 @@
 
 The documents of each source form one long stream of words, cut into blocks
 of equal length.  The mix is a row of slots, each filled by one block.  How
-many slots a source gets follows from its target; a fixed stride spreads
-them evenly over the shards.  Slots take their blocks through a pseudorandom permutation of
+many slots a source gets follows from its target; each falls into a shard
+drawn at random, so a shard's counts of sources are multinomial draws with
+these totals.  Slots take their blocks through a pseudorandom permutation of
 the source's block numbers, a new one for every pass over the source, and
 are joined to the blocks by number.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelforge.config import cut_lineage
 from panelforge.llm.sharding import range_of
-from panelforge.llm.text import BLANKS, constant_array, let, text_or_empty, word_count
+from panelforge.llm.text import BLANKS, constant_array, free_name, let, text_or_empty, word_count
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -76,23 +77,21 @@ def permuted(index: Column, count: Column, multiplier: Column, shift: Column) ->
 
 
 def drawn_blocks(shares: Sequence[SourceShare], spark, shards: int) -> DataFrame:
-    """One row per slot of the mix: ``shard``, ``slot``, ``source_no``, ``pass`` and ``block``."""
+    """One row per slot of the mix: ``shard``, ``source_no``, ``pass`` and ``block``."""
     drawn = [(i, s) for i, s in enumerate(shares) if s.draws]
     total = sum(s.draws for _, s in drawn)
     if not total:
-        return spark.range(0).select(*[F.col("id").alias(c) for c in ("shard", "slot", "source_no", "pass", "block")])
+        return spark.range(0).select(*[F.col("id").alias(c) for c in ("shard", "source_no", "pass", "block")])
     firsts = [sum(s.draws for _, s in drawn[:i]) for i in range(len(drawn))]
 
     def of(values: Sequence[int]) -> Column:
         return F.element_at(constant_array(values), F.col("place"))
 
-    per_shard = -(-total // shards)
-    slots = spark.range(total).withColumn("ticket", permuted(F.col("id"), F.lit(total), F.lit(stride(total)), F.lit(total // 3)))
-    slots = slots.withColumn("place", range_of(F.col("ticket"), firsts))
+    slots = spark.range(total).withColumnRenamed("id", "ticket").withColumn("place", range_of(F.col("ticket"), firsts))
     slots = slots.withColumns({"source_no": of([i for i, _ in drawn]), "turn": F.col("ticket") - of(firsts), "blocks": of([s.blocks for _, s in drawn]), "step": of([stride(s.blocks, i) for i, s in drawn])})
     slots = slots.withColumn("pass", F.floor(F.col("turn") / F.col("blocks")))
     block = permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.col("step"), F.xxhash64("source_no", "pass"))
-    return slots.select(F.floor(F.col("id") / per_shard).alias("shard"), (F.col("id") % per_shard).alias("slot"), "source_no", "pass", block.alias("block"))
+    return slots.select(F.pmod(F.xxhash64("ticket", F.lit("shard")), F.lit(shards)).alias("shard"), "source_no", "pass", block.alias("block"))
 
 
 @dataclass(frozen=True)
@@ -189,9 +188,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     runs = F.arrays_zip(F.array_except(begins, ends).alias("first"), F.array_except(ends, begins).alias("last"))
     parts = parts.select("source_no", "start", "drawn_words", runs.alias("runs"))
     firsts = mix.documents.where("size > 0").groupBy(F.col("doc_id").alias("of_id"), F.col("tag").alias("of_tag"), "size").agg(F.min(F.struct("source_no", "start")).alias("at")).select("of_id", "of_tag", "size", "at.*")
-    draws = firsts.join(parts, ["source_no", "start"]).select("of_id", "of_tag", "runs", (F.col("drawn_words") == F.col("size")).alias("whole"))
-    same = (F.xxhash64("doc_id", "text") == F.col("of_tag")) & F.col("doc_id").eqNullSafe(F.col("of_id"))
-    texts = F.when(F.col("whole"), F.array("text")).otherwise(word_runs(F.col("text"), F.col("runs")))
+    draw = free_name(docs, "draw")
+    draws = firsts.join(parts, ["source_no", "start"]).select(F.struct("of_id", "of_tag", "runs", (F.col("drawn_words") == F.col("size")).alias("whole")).alias(draw))
+    same = (F.xxhash64("doc_id", "text") == F.col(draw)["of_tag"]) & F.col("doc_id").eqNullSafe(F.col(draw)["of_id"])
+    texts = F.when(F.col(draw)["whole"], F.array("text")).otherwise(word_runs(F.col("text"), F.col(draw)["runs"]))
     mixed = docs.join(draws, same).withColumn("text", F.explode(texts))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length(text_or_empty(F.col("text"))).cast(docs.schema["n_chars"].dataType))

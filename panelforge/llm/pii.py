@@ -69,7 +69,8 @@ def _email(text: str, at: int, free: int) -> tuple[int, int] | None:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") or "0" for part in found.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     digits = _digits(found)
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
@@ -98,9 +99,11 @@ class Finder:
             if cue == "email" and at >= free["email"] and (found := _email(text, at, free["email"])):
                 take("email", *found)
             elif cue == "digit":
-                for kind, shape in (("ip", IP), ("card", CARD)):
-                    if at >= free[kind] and (run := shape.match(text, at)):
-                        take(kind, at, run.end(), _valid(kind, run[0]))
+                # Where an address does not begin with a run of digits, none begins later in that run.
+                if at >= free["ip"] and not (at and "0" <= text[at - 1] <= "9") and (run := IP.match(text, at)):
+                    take("ip", at, run.end(), _valid("ip", run[0]))
+                if at >= free["card"] and (run := CARD.match(text, at)):
+                    take("card", at, run.end(), _valid("card", run[0]))
             elif cue == "phone" and at >= free["phone"] and (run := PHONE.match(text, at)):
                 take("phone", at, run.end(), _valid("phone", run[0]))
             elif cue == "login" and at >= free["login"] and (run := LOGIN.match(text, at)):
@@ -125,19 +128,18 @@ def personal_data(docs: DataFrame) -> DataFrame:
     likewise).  A null text counts as empty: zero counts, the digest of an
     empty string and no spans.
     """
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
+    columns = ["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         find = Finder()
-        for batch in batches:
+        for texts in batches:
             rows = []
-            for text in batch["text"]:
+            for text in texts:
                 spans = find(text)
                 base = [s for s in spans if s[0] in BASE_KINDS]
                 counts = [sum(s[0] == kind for s in base) for kind in BASE_KINDS]
                 rows.append((*counts, hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans)))
-            out = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
+            yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(of_batches, schema)
+    return docs.select(F.col("doc_id").cast("long"), found("text").alias("found")).select("doc_id", "found.*")

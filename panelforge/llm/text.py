@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
@@ -40,3 +40,11 @@ def utf8_crc32(text: Column) -> Column:
 def constant_array(values: Iterable[float], kind: str = "bigint") -> Column:
     """A literal array of numbers, planned as one constant however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def free_name(table: DataFrame, stem: str) -> str:
+    """A name for an internal column that no column of the table has, in whatever case."""
+    taken = {name.lower() for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem

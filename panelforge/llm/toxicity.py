@@ -44,7 +44,8 @@ def learned_lexicon(sample: DataFrame) -> list[str]:
     """Words, and stems (written with a final ``*``) of longer words, that toxic texts use far more than others.
 
     Scored by how many standard deviations the toxic texts with the term lie
-    above the number that chance would give.
+    above the number that chance would give.  At most the LEXICON_SIZE terms
+    with the highest scores are kept, which bounds what every task holds.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty(F.col("text"))), F.lit(r"(\p{L}+)"), 1))
     lengths = F.array(*[F.lit(n) for n in STEM_LENGTHS])

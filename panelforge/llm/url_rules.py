@@ -50,8 +50,9 @@ def write_digest_array(rules: Sequence[tuple[str, str, str]], folder: str) -> st
     rows["verdict"] = [VERDICTS.index(verdict) for _, _, verdict in ordered]
     path = os.path.join(folder, f"url-rules-{uuid.uuid4().hex}.bin")
     lengths = np.array(sorted({len(key.partition(CUT)[2]) for key in by_key}), "<i8")
+    longest_host = max((key.index(CUT) for key in by_key), default=0)
     with open(path, "wb") as out:
-        out.write(np.array([len(rows), len(lengths)], "<i8").tobytes() + lengths.tobytes() + rows.tobytes() + b"".join(texts))
+        out.write(np.array([len(rows), len(lengths), longest_host], "<i8").tobytes() + lengths.tobytes() + rows.tobytes() + b"".join(texts))
     return path
 
 
@@ -60,9 +61,9 @@ class DigestArray:
 
     def __init__(self, path: str) -> None:
         self.bytes = np.memmap(path, np.uint8, "r")
-        count, lengths = self.bytes[:16].view("<i8").tolist()
-        at = 16 + 8 * lengths
-        self.path_lengths = self.bytes[16:at].view("<i8").tolist()
+        count, lengths, self.longest_host = self.bytes[:24].view("<i8").tolist()
+        at = 24 + 8 * lengths
+        self.path_lengths = self.bytes[24:at].view("<i8").tolist()
         self.rows = self.bytes[at : at + 32 * count].view([("digest", "<u8"), ("start", "<i8"), ("end", "<i8"), ("verdict", "<i8")])
         self.texts = self.bytes[at + 32 * count :]
 
@@ -82,14 +83,19 @@ class DigestArray:
                 at += 1
         return found
 
+    def domains(self, host: str) -> list[str]:
+        """The host and its parent domains, as far as a rule could name them."""
+        tail = host[-self.longest_host - 1 :] if self.longest_host else ""
+        parents = [tail[i + 1 :] for i, c in enumerate(tail) if c == "."]
+        return [d for d in ([host] if len(host) <= self.longest_host else []) + parents if d]
+
     def judge(self, hosts: Sequence[str], paths: Sequence[str]) -> list[tuple[str | None, str | None]]:
         """Rule and verdict of each URL: the longest rule for its host or a parent domain and the start of its path."""
         keys, owner = [], []
         for i, (host, path) in enumerate(zip(hosts, paths, strict=True)):
-            labels = host.split(".")
-            for domain in (".".join(labels[k:]) for k in range(len(labels))):
+            for domain in self.domains(host):
                 for n in self.path_lengths:
-                    if n <= len(path) and domain:
+                    if n <= len(path):
                         keys.append(f"{domain}{CUT}{path[:n]}")
                         owner.append(i)
         distinct = list(dict.fromkeys(keys))

@@ -117,7 +117,7 @@ def test_contained_items_match_shingle_sets(spark, docs, nothing):
     items = [(1, hidden), (2, hidden), (3, changed), (4, "not there at all in any document of this test"), (5, None), (6, ""), (None, "one two")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(docs, benchmark).collect()}
-    assert found == {(6, 1), (11, 3), (4, None)}
+    assert found == {(6, 1), (6, 2), (11, 3), (4, None)}
     assert decontamination.contaminated_documents(nothing, benchmark).count() == 0
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
@@ -142,6 +142,18 @@ def test_shards_are_even_gapless_and_repeatable(spark, docs, nothing):
     assert sharding.sharded(docs, 4).count() == docs.count() and sharding.sharded(nothing, 4).count() == 0
 
 
+def test_equal_texts_stay_together_and_equal_records_are_dealt_out(spark):
+    alike = [(7, "one record, many times over")] * 1000
+    pairs = [(i, prose(i // 2, 20)) for i in range(2000)]
+    docs = spark.createDataFrame([(*row, "kept") for row in alike + pairs], "doc_id long, text string, place string").repartition(5)
+    placed = sharding.sharded(docs, 8).toPandas()
+    assert len(placed) == 3000 and set(placed.place) == {"kept"}
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.1 * sizes.mean() and sizes.min() > 0.9 * sizes.mean()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard")["slot"])
+    assert (placed[placed.doc_id != 7].groupby("text").shard.nunique() == 1).all()
+
+
 def test_range_lookup_counts_boundaries(spark):
     for boundaries in ([], [5], [0, 1, 2, 3, 7, 9, 12]):
         found = spark.range(-2, 15).select("id", sharding.range_of(F.col("id"), boundaries).alias("n")).collect()
@@ -206,6 +218,51 @@ def test_personal_data_adds_logins_and_accounts(spark, nothing):
     assert found[1].spans == "" and found[1].n_email == 0 and pii.personal_data(nothing).count() == 0
 
 
+def test_personal_data_survives_huge_ids_zeros_and_endless_digits(spark):
+    texts = [(None, "a@b.c"), (2**53 + 1, "0" * 5000 + ".1.1.1"), (3, "7" * 1_000_000), (4, "1." * 200_000)]
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card) for r in pii.personal_data(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()}
+    assert found == {None: (1, 0, 0), 2**53 + 1: (0, 1, 0), 3: (0, 0, 0), 4: (0, 50_000, 0)}
+
+
+def test_url_rules_equal_trying_every_rule_on_odd_hosts(spark):
+    draw = random.Random(8)
+    names = ("a", "b", "com", "a.com", "b.a.com", "", ".", "a..com", "com.", "x" * 50 + ".a.com", "l." * 20_000 + "com")
+    rules = [(draw.choice(url_rules.VERDICTS), host, path) for host in ("com", "a.com", "b.a.com", "a") for path in ("/", "/p", "/p/q", "") if draw.random() < 0.7]
+    urls = [f"h://{host}{path}" for host in names for path in ("", "/", "/p", "/p/q/r", "/q?x")]
+
+    def by_hand(url):
+        host, path = re.match(r"h://([^/?#]*)([^?#]*)", url).groups()
+        fitting = [(len(h + p), len(h), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [(r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).orderBy("page_id").collect()] == [by_hand(u) for u in urls]
+
+
+def test_items_in_scripts_without_spaces_and_with_vowel_signs_are_found(spark):
+    docs = spark.createDataFrame([(1, "他说今天天气很好我们去公园吧。"), (2, "यह हिन्दी में लिखा गया एक वाक्य है"), (3, "ह न द")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "今天天气很好我们去"), (2, "हिन्दी में लिखा गया एक वाक्य"), (3, "हिन")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated_documents(docs, benchmark).collect()) == [(1, 1), (2, 2)]
+
+
+def test_pipeline_keeps_columns_whatever_their_names(spark, odd_dir, tmp_path):
+    """From end to end on odd tables, with extra columns named like internal ones."""
+    names = ("row_key", "place", "phrases", "draw", "range_key", "whole", "runs", "of_id", "of_tag", "first", "member", "key", "block", "before", "component_id")
+    for table in ("documents", "benchmark"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        rows.withColumns({n: F.lit(n) for n in names} if table == "documents" else {}).write.parquet(str(tmp_path / f"{table}.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text", "shard", "slot", *names).toPandas()
+    assert len(result) > 100 and all((result[n] == n).all() for n in names)
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in result.groupby("shard")["slot"])
+
+
+def test_short_benchmark_items_are_leaks_unless_many_documents_hold_them(spark, tmp_path):
+    docs = spark.createDataFrame([(i, prose(i, 30) + (" blue lamp" if i % 2 else "")) for i in range(40)] + [(99, "a purple lantern, they said"), (100, None)], "doc_id long, text string")
+    spark.createDataFrame([(1, "blue lamp"), (2, "purple lantern"), (3, prose(4, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {*range(40), 100} - {4}
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/a"), ("allow", "www.shop.com", "/a"), ("block", "net", "/x/")]
     urls = ["https://WWW.Shop.com/about?x", "http://m.shop.com/a", "http://shop.com/", "http://shop.com", "http://b.net/x/1#y", "http://internet/x/", None, "shop.com/a", "", "a://b://shop.com/"]
