@@ -17,36 +17,46 @@ from panelforge.llm.mixing import mixed_documents
 from panelforge.llm.quality_rules import kept_by_rules
 from panelforge.llm.sharding import sharded
 from panelforge.llm.simhash import near_duplicates
+from panelforge.llm.text import free_name
 from panelforge.sources.tables import read_table
 
 SHARDS = 40
-# Shorter benchmark items are everyday phrases, whose presence does not show a leak.
+# Benchmark items with fewer words may be everyday phrases.  One that more than this share of the documents
+# holds is taken for a phrase, whose presence does not show a leak.
 LEAK_WORDS = 5
+EVERYDAY = 0.001
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
+    """Documents that pass every quality rule.  Null and blank texts fail, an empty table stays empty, all columns are kept."""
     return docs.where(kept_by_rules(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of every group of near copies: that with the smallest id, a null id last.
+    """One row of every group of near copies: that with the smallest id, a null id last.  Null and blank texts are copies of each other.
 
     Ids may be null or repeated, so rows are told apart by a key of their own,
     written with them because it would not be the same when computed again.
     """
-    keyed = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, radius=2)
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    key = free_name(docs, "row_key")
+    keyed = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words=3, radius=2)
+    members = groups.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key)
     members = cut_lineage(members, "members")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")).alias("first"))
-    others = members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key")
-    return keyed.join(others, "row_key", "left_anti").select(docs.columns)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", key)).alias("first"))
+    others = members.join(first.select(F.col("first")[key].alias(key)), key, "left_anti").select(key)
+    return keyed.join(others, key, "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item of LEAK_WORDS words or more."""
-    return docs.where(F.size(contained_items(F.col("text"), read_table(spark, tables_dir, "benchmark"), least_words=LEAK_WORDS)) == 0)
+    """Documents that contain no benchmark item, save for short ones that many documents hold.  Null and blank texts contain none."""
+    benchmark, text, name = read_table(spark, tables_dir, "benchmark"), F.col("text"), free_name(docs, "phrases")
+    phrases = contained_items(text, benchmark, most_words=LEAK_WORDS - 1)["item_id"]
+    clean = docs.where(F.size(contained_items(text, benchmark, least_words=LEAK_WORDS)) == 0)
+    clean = cut_lineage(clean.withColumn(name, phrases), "clean")
+    holders = clean.select(F.explode(name).alias("item_id")).groupBy("item_id").count()
+    everyday = [r["item_id"] for r in holders.where(F.col("count") > max(1.0, EVERYDAY * clean.count())).collect()]
+    return clean.where(F.forall(name, lambda item: item.isin(everyday))).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from panelforge.config import cut_lineage
 from panelforge.operators import profile as P
 from panelforge.operators.features import constant_by_period, near_zero_variance
 from panelforge.operators.modes import group_mode
+from panelforge.operators.ranking import add_positions
 from panelforge.sources.panel import current_panel, load_delivered
 
 TARGET_AND_FEATURES = [S.TARGET, *S.FEATURES]
@@ -131,3 +132,16 @@ def constant_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_zero_variance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency-ratio and distinct-share screen of the 23 measures."""
     return near_zero_variance(current_panel(spark, tables_dir), S.MEASURES, S.ROW_ID)
+
+
+def station_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which share of a year's charging stations the zones with the most of them hold, rank by rank.
+
+    One year can hold an eighth of all zones, so ranks and running sums come
+    from slices of the sorted zones, not from a window over the year.
+    """
+    zones = current_panel(spark, tables_dir).groupBy(S.PERIOD, S.ENTITY).agg(F.sum("stations").alias("stations")).where("stations is not null")
+    ranked = add_positions(zones, [S.PERIOD], [F.desc("stations"), S.ENTITY], name="rank", total="stations")
+    totals = ranked.groupBy(S.PERIOD).agg(F.count("*").alias("zones"), F.sum("stations").alias("total"))
+    shares = (F.col("rank") / F.col("zones")).alias("zone_share"), F.try_divide("running", "total").alias("station_share")
+    return ranked.join(F.broadcast(totals), S.PERIOD).select(S.PERIOD, S.ENTITY, "stations", "rank", *shares)

@@ -7,18 +7,20 @@ expressions evaluated where the rows live.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge import schema as S
 from panelforge.config import cut_lineage
 from panelforge.functions import distributions as D
-from panelforge.plans.linear import OlsFit, ols, pcr, ridge
-from panelforge.plans.moments import grouped_moments
+from panelforge.plans.linear import LinearPredictor, OlsFit, ols, pcr, ridge
+from panelforge.plans.moments import Moments, grouped_moments, merge_all
 from panelforge.sources.panel import current_panel, model_rows
 
 LOG_TARGET = "_log_target"
@@ -209,3 +211,79 @@ def ridge_fit(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataF
     fit = ridge(m, LOG_TARGET, S.FEATURES, alpha)
     data = [("intercept", float(fit.intercept))] + [(c, float(b)) for c, b in zip(S.FEATURES, fit.coef)]
     return spark.createDataFrame(data, "term string, coefficient double")
+
+
+def left_out_moments(parts: dict[str, Moments], cols: list[str]) -> dict[str, Moments]:
+    """For each group the moments of all other groups, merged from both sides so that its own rows never enter."""
+    names = sorted(parts)
+    before, after = [Moments.empty(cols)], [Moments.empty(cols)]
+    for name in names:
+        before.append(before[-1].merge(parts[name]))
+    for name in reversed(names):
+        after.append(parts[name].merge(after[-1]))
+    return {name: before[i].merge(after[len(names) - 1 - i]) for i, name in enumerate(names)}
+
+
+def mean_squared_error(m: Moments, y: str, predictor: LinearPredictor) -> float:
+    """Of a linear prediction over the rows behind the moments."""
+    weights = np.array([(1.0 if c == y else 0.0) - predictor.coefs.get(c, 0.0) for c in m.cols])
+    return float((weights @ m.mean - predictor.intercept) ** 2 + max(weights @ m.cross @ weights, 0.0) / m.n)
+
+
+def state_influence(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
+    """The principal-component regression without each state in turn, and its error on that state.
+
+    One pass gathers moments per state.  Each refit, and its error on the rows
+    left out, follow from these, so no rows are read again.
+    """
+    cols = [*S.FEATURES, S.TARGET]
+    parts = grouped_moments(model_frame(spark, tables_dir), cols, by=S.GROUP)
+    everything = merge_all(list(parts.values()), cols)
+    r2_all = pcr(everything, S.TARGET, S.FEATURES, k).fit.r2 if everything.n > 1 else None
+    rows = []
+    for state, others in left_out_moments(parts, cols).items():
+        own, row = parts[state], dict.fromkeys(("intercept", "pc1", "pc2", "r2", "rmse", "baseline_rmse"))
+        refit = pcr(others, S.TARGET, S.FEATURES, k) if others.n > k else None
+        if refit and not refit.fit.aliased.any():
+            mean = LinearPredictor(float(others.mean[cols.index(S.TARGET)]))
+            row = dict(intercept=refit.fit.intercept, pc1=float(refit.fit.coef[0]), pc2=float(refit.fit.coef[1]), r2=refit.fit.r2)
+            row |= {name: mean_squared_error(own, S.TARGET, p) ** 0.5 for name, p in (("rmse", refit.predictor()), ("baseline_rmse", mean))}
+        rows.append(dict(state_code=state, n_left_out=int(own.n), n_train=int(others.n), r2_all=r2_all, **row))
+    return spark.createDataFrame(rows, "state_code string, n_left_out bigint, n_train bigint, intercept double, pc1 double, pc2 double, r2 double, r2_all double, rmse double, baseline_rmse double")
+
+
+def triangular_factor(rows: DataFrame, cols: list[Column]) -> np.ndarray:
+    """R of the QR decomposition of a tall matrix: every task reduces its rows to a factor of its own, these to one.
+
+    Singular values taken from it are as exact as those of the whole matrix;
+    from sums of products, half of their digits would be lost.
+    """
+    width = len(cols)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = np.zeros((0, width))
+        for batch in batches:
+            factor = np.linalg.qr(np.vstack([factor, batch["x"].flatten().to_numpy().reshape(-1, width)]), mode="r")
+        yield pa.RecordBatch.from_pydict({"r": pa.array([factor.ravel().tolist()], pa.list_(pa.float64()))})
+
+    found = [np.array(row["r"]).reshape(-1, width) for row in rows.select(F.array(*cols).alias("x")).mapInArrow(of_batches, "r array<double>").collect()]
+    return np.linalg.qr(np.vstack([np.zeros((width, width)), *found]), mode="r")
+
+
+def collinearity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition number of the least-squares design, and which terms share its weak directions.
+
+    Terms with large variance shares in one dimension of high condition index
+    move together.
+    """
+    terms = ["intercept", *S.FEATURES]
+    r = triangular_factor(model_frame(spark, tables_dir), [F.lit(1.0), *map(F.col, S.FEATURES)])
+    lengths = np.linalg.norm(r, axis=0)
+    _, d, v = np.linalg.svd(r / np.where(lengths > 0, lengths, 1.0))
+    own = np.linalg.svd(r, compute_uv=False)
+    index = shares = number = None
+    if d[-1] > len(terms) * np.finfo(float).eps * d[0]:
+        parts = (v / d[:, None]) ** 2
+        index, shares, number = d[0] / d, parts / parts.sum(axis=0), float(own[0] / own[-1])
+    rows = [(i + 1, t, None if index is None else float(index[i]), None if shares is None else float(shares[i, j]), number) for i in range(len(terms)) for j, t in enumerate(terms)]
+    return spark.createDataFrame(rows, "dimension int, term string, condition_index double, variance_share double, condition_number double")

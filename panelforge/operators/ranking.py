@@ -21,7 +21,9 @@ The order columns must end in a unique key so that positions are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.config import cut_lineage
@@ -30,13 +32,17 @@ from panelforge.config import cut_lineage
 def add_positions(
     df: DataFrame,
     by: list[str],
-    order: list[str],
+    order: Sequence[str | Column],
     name: str = "pos",
     slices: int | None = None,
     few_groups: bool = True,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``by`` group.
 
+    With ``total``, the name of a numeric column, ``running`` is added as well:
+    the sum of that column over the row and all rows before it in its group.
+
     ``few_groups`` says the number of distinct ``by`` values is bounded (years,
     measures, no grouping at all), so the offset table may be broadcast; with
     many groups it is joined by key and adaptive execution picks the strategy.
@@ -51,15 +57,21 @@ def add_positions(
         .withColumn("_seq", F.monotonically_increasing_id()),
         "positions",
     )
-    counts = sliced.groupBy("_slice", *by).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    sums = [F.sum(total).alias("_sum")] if total else []
+    counts = sliced.groupBy("_slice", *by).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"), *sums)
     if by:
         running = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     else:
         running = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    if total:
+        offsets = offsets.withColumn("_before", F.coalesce(F.sum("_sum").over(running), F.lit(0))).drop("_sum")
     if few_groups:
         offsets = F.broadcast(offsets)
     joined = sliced.join(offsets, on=["_slice", *by], how="inner")
+    if total:
+        inside = Window.partitionBy("_slice", *by).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+        joined = joined.withColumn("running", F.col("_before") + F.coalesce(F.sum(total).over(inside), F.lit(0))).drop("_before")
     return joined.withColumn(name, F.col("_seq") - F.col("_first") + F.col("_offset") + F.lit(1)).drop(
         "_slice", "_seq", "_first", "_offset"
     )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.config import cut_lineage
 
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -37,12 +40,31 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: s
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV; ``NA`` and empty fields are missing values."""
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("emptyValue", None)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+@dataclass(frozen=True)
+class LoadedCsv:
+    """``rows`` typed by the declared schema; ``damaged`` has the full text of every other record, as ``record``."""
+
+    rows: DataFrame
+    damaged: DataFrame
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> LoadedCsv:
+    """Read headed CSV with a declared schema and set damaged records aside.
+
+    A record is damaged if it has more or fewer fields than the header, or a
+    field that does not fit its column's type.  ``NA`` and empty fields are
+    missing values.  Quoted text may hold commas, quotes and line breaks, so a
+    file is read by one task: a large table should come in many files.
+    """
+    record = "damaged record"
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField(record, T.StringType())])).options(
+        header=True, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=record, columnPruning=False, nullValue="NA", escape='"', timestampFormat=CSV_TIMESTAMP, maxCharsPerColumn=-1
+    )
+    # Parsed once: what is set aside and what is kept must come from the same reading.
+    parsed = cut_lineage(reader.csv(path), "csv")
+    text = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    rows = parsed.where(F.col(record).isNull()).select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in schema.names])
+    return LoadedCsv(rows, parsed.where(F.col(record).isNotNull()).select(F.col(record).alias("record")))
 
 
 def csv_sink(df: DataFrame, path: str) -> str:
