@@ -35,12 +35,21 @@ HITS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.Struc
 _SINGLE = "".join(f"{chr(first)}-{chr(last)}" for first, last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)))
 # Accents and vowel signs that follow a letter and belong to its word: combining, Hebrew, Arabic and Indic ones.
 _MARKS = "".join(f"{chr(first)}-{chr(last)}" for first, last in ((0x0300, 0x036F), (0x0591, 0x05C7), (0x0610, 0x061A), (0x064B, 0x065F), (0x0900, 0x0963), (0x0980, 0x0DF3)))
-WORD = re.compile(rf"[^\W_{_SINGLE}]+(?:[{_MARKS}]+[^\W_{_SINGLE}]*)*|[{_SINGLE}]")
+_WORD = re.compile(rf"[^\W_{_SINGLE}]+(?:[{_MARKS}]+[^\W_{_SINGLE}]*)*|[{_SINGLE}]")
+_SPECIAL, _PLAIN = re.compile(f"[{_SINGLE}{_MARKS}]"), re.compile(r"[^\W_]+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters and digits in lower case; scripts without spaces give one word per letter."""
+    text = (text or "").lower()
+    # Both patterns agree where no such letter or mark occurs, and the plain one is much faster.
+    plain = text.isascii() or not _SPECIAL.search(text)
+    return (_PLAIN if plain else _WORD).findall(text)
 
 
 def shingles(text: str | None, size: int) -> list[str]:
-    """Word runs of one text: letters and digits only, lower case, a script without spaces letter by letter; a shorter text is one run, an empty one none."""
-    found = WORD.findall((text or "").lower())
+    """Word runs of one text: a shorter text is one run, an empty one none."""
+    found = words_of(text)
     if not found:
         return []
     return [" ".join(found[i : i + size]) for i in range(max(1, len(found) - size + 1))]
@@ -117,7 +126,7 @@ def contained_items(text: Column, benchmark: DataFrame, shingle_words: int = SHI
         return of_batch(text)
 
     for row in items.toLocalIterator():
-        if not least_words <= len(WORD.findall(row["text"])) <= most_words:
+        if not least_words <= len(words_of(row["text"])) <= most_words:
             continue
         part.append((row["item_id"], row["text"]))
         if len(part) == ITEMS_AT_ONCE:
