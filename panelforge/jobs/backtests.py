@@ -9,6 +9,7 @@ pass (see ``panelforge.plans.backtest``).
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge import schema as S
-from panelforge.config import cut_lineage
+from panelforge.config import cut_lineage, run_folder
 from panelforge.operators.features import near_zero_variance_by, period_change
 from panelforge.plans import backtest as B
-from panelforge.plans.linear import pcr, ridge
+from panelforge.plans.linear import LinearPredictor, pcr, ridge
 from panelforge.plans.moments import grouped_moments
 from panelforge.sources.panel import current_panel, model_rows
+from panelforge.sources.tables import table_path
+from panelforge.streaming.scoring import read_scores, save_model, start_scoring
 
 LOG_TARGET = "_log_target"
 YEAR_TERM = "_year"
@@ -271,3 +274,23 @@ def backtest_change_pcr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         F.col("test_year").alias("predicted_year"), "n_features", F.col("rmse").alias("model_rmse"), "baseline_rmse"
     )
+
+
+def ridge_before(rows: DataFrame, test_year: int) -> LinearPredictor | None:
+    """The ridge backtest's model for one test year, which need not have rows itself; None if fewer than three years precede it."""
+    per_year = _per_year(rows.where(F.col(S.PERIOD) < test_year), MOMENT_COLS)
+    for fold in B.sliding_folds_observed([*per_year, test_year], 3):
+        if fold.test == test_year:
+            return ridge(B.train_moments(per_year, fold, MOMENT_COLS), LOG_TARGET, S.FEATURES).predictor()
+    return None
+
+
+def score_deliveries(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    """Train the ridge model on the years before ``year``, save it, then score that year's deliveries from a stream, each once."""
+    folder = run_folder(spark, "score_deliveries")
+    model, scores = os.path.join(folder, "model"), os.path.join(folder, "scores")
+    save_model(spark, ridge_before(_model_frame(spark, tables_dir), year), model)
+    # The glob pattern lets the stream watch a single file as well as a folder.
+    source = table_path(tables_dir, "adoption_panel") + "*"
+    start_scoring(spark, source, model, scores, os.path.join(folder, "checkpoint"), year).awaitTermination()
+    return read_scores(spark, scores)
