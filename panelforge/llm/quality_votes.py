@@ -1,8 +1,9 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-A text is described by how often pairs of character kinds follow each
-other, and by repeated words and lines.  A singular value decomposition of
-a bounded labelled sample gives the latent space.  The sample's vectors go
+A text is described by its words, hashed and weighted by their rarity, by how
+often pairs of character kinds follow each other, and by repeated words and
+lines.  A singular value decomposition of a bounded labelled sample gives the
+latent space.  The sample's vectors go
 to every task, which compares each document with all of them in blocks, and
 the nearest ones vote with their labels, weighted by similarity.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -32,23 +34,36 @@ for _kind, _members in enumerate(_GROUPS):
     KIND[list(_members.encode())] = _kind
 KINDS = len(_GROUPS) + 1
 REPEATS = 2
+STYLE_TERMS = KINDS * KINDS + REPEATS
+WORD_TERMS = 1024
 
 
-def term_vector(text: str | None) -> np.ndarray:
-    """Square roots of shares, at unit length; zero for a text of fewer than two bytes."""
-    raw = (text or "").encode("utf-8", "surrogatepass")
-    vector = np.zeros(KINDS * KINDS + REPEATS, np.float32)
-    if len(raw) < 2:
-        return vector
+def style_vector(raw: bytes, words: list[bytes]) -> np.ndarray:
+    """Square roots of the shares of pairs of character kinds and of repeats, at unit length; of at least two bytes."""
+    vector = np.zeros(STYLE_TERMS, np.float32)
     kinds = KIND[np.frombuffer(raw, np.uint8)]
     vector[:-REPEATS] = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS) / (len(raw) - 1)
-    words, lines = raw.split(), [line for line in raw.split(b"\n") if line.strip()]
+    lines = [line for line in raw.split(b"\n") if line.strip()]
     vector[-2] = sum(a == b for a, b in zip(words, words[1:])) / max(len(words), 1)
     vector[-1] = 1 - len(set(lines)) / max(len(lines), 1)
     vector = np.sqrt(vector)
     return vector / np.linalg.norm(vector)
 
 
+def word_vector(words: list[bytes]) -> np.ndarray:
+    """Square roots of the shares of hashed words, A-Z lower-cased, which has unit length; zero without words."""
+    hashes = np.fromiter((crc32(word) for word in words), np.int64, len(words)) % WORD_TERMS
+    return np.sqrt(np.bincount(hashes, minlength=WORD_TERMS) / max(len(words), 1)).astype(np.float32)
+
+
+def term_vector(text: str | None) -> np.ndarray:
+    """How a text is written, then which words it has; zero for a text of fewer than two bytes."""
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    if len(raw) < 2:
+        return np.zeros(STYLE_TERMS + WORD_TERMS, np.float32)
+    return np.concatenate([style_vector(raw, raw.split()), word_vector(raw.lower().split())])
+
+
 @dataclass(frozen=True)
 class Voters:
     """Labelled vectors in the latent space: ``axes`` maps terms to it, ``prior`` is the mean label."""
@@ -86,8 +101,11 @@ def fit_voters(sample: DataFrame) -> Voters | None:
     terms = np.stack([np.frombuffer(t, np.float32) for t in rows["terms"]])
     labels = rows["label"].to_numpy(np.float32)
     centre = terms.mean(axis=0)
-    _, _, axes = np.linalg.svd(terms - centre, full_matrices=False)
-    voters = Voters(axes[:DIMENSIONS].T.copy(), centre, np.zeros((0, 0), np.float32), labels, float(labels.mean()))
+    # Words count by their rarity in the sample, at most as much as the style terms do.
+    rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms[:, STYLE_TERMS:], axis=0))) / np.log(1 + len(terms))
+    weights = np.concatenate([np.ones(STYLE_TERMS), rarity]).astype(np.float32)
+    _, _, axes = np.linalg.svd((terms - centre) * weights, full_matrices=False)
+    voters = Voters(weights[:, None] * axes[:DIMENSIONS].T, centre, np.zeros((0, 0), np.float32), labels, float(labels.mean()))
     return Voters(voters.axes, centre, voters.place(terms), labels, voters.prior)
 
 

@@ -327,3 +327,13 @@ def test_classifiers_rank_held_out_texts(spark, score, label):
     test = found[found.held_out & (found.doc_id < 400)]
     assert (((test.score >= 0.5) == (test.doc_id % 3 == 0)) == (label == "toxic")).mean() > 0.95
     assert score(docs, labels.limit(0), ~held_out).agg(F.max("score")).first()[0] == 0
+
+
+def test_texts_written_alike_are_told_apart_by_their_words(spark):
+    # Made-up words, all of the same kinds of letters in the same order.
+    good, poor = ("bado", "kemi", "tuso", "nire"), ("gafu", "zoli", "pexa", "vimo")
+    texts = [(i, " ".join((good if i % 2 else poor)[(i * k) % 4] for k in range(3, 40))) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    scores = {r.doc_id: r.score for r in quality_scores(docs, labels, F.col("doc_id") < 80).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(80, 120))
