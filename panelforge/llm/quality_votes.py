@@ -88,6 +88,18 @@ class Voters:
         return np.where(terms.any(axis=1), np.clip(votes, 0, 1), self.prior)
 
 
+def leading_axes(rows: np.ndarray, count: int, spare: int = 16, rounds: int = 12) -> np.ndarray:
+    """The right singular vectors of the largest singular values, by repeated projection.
+
+    Needs little memory beside the matrix itself, unlike a full decomposition.
+    """
+    width = min(count + spare, *rows.shape)
+    axes = np.random.default_rng(7).standard_normal((rows.shape[1], width)).astype(rows.dtype)
+    for _ in range(rounds):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    return axes @ np.linalg.svd(rows @ axes, full_matrices=False)[2][:count].T
+
+
 def fit_voters(sample: DataFrame) -> Voters | None:
     """Voters from labelled texts; None without any."""
 
@@ -98,14 +110,15 @@ def fit_voters(sample: DataFrame) -> Voters | None:
     rows = sample.mapInPandas(described, "doc_id long, label double, terms binary").toPandas().sort_values(["doc_id", "label"])
     if rows.empty:
         return None
-    terms = np.stack([np.frombuffer(t, np.float32) for t in rows["terms"]])
+    terms = np.frombuffer(b"".join(rows.pop("terms")), np.float32).reshape(len(rows), -1)
     labels = rows["label"].to_numpy(np.float32)
     centre = terms.mean(axis=0)
     # Words count by their rarity in the sample, at most as much as the style terms do.
     rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms[:, STYLE_TERMS:], axis=0))) / np.log(1 + len(terms))
     weights = np.concatenate([np.ones(STYLE_TERMS), rarity]).astype(np.float32)
-    _, _, axes = np.linalg.svd((terms - centre) * weights, full_matrices=False)
-    voters = Voters(weights[:, None] * axes[:DIMENSIONS].T, centre, np.zeros((0, 0), np.float32), labels, float(labels.mean()))
+    weighted = terms - centre
+    weighted *= weights
+    voters = Voters(weights[:, None] * leading_axes(weighted, DIMENSIONS), centre, np.zeros((0, 0), np.float32), labels, float(labels.mean()))
     return Voters(voters.axes, centre, voters.place(terms), labels, voters.prior)
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ import corpus_pipeline
 from panelforge.llm import decontamination, mixing, pii, quality_rules, quotations, sharding, simhash, url_rules
 from panelforge.llm.components import connected_components
 from panelforge.llm.labelled import id_fold
-from panelforge.llm.quality_votes import quality_scores
+from panelforge.llm.quality_votes import leading_axes, quality_scores
 from panelforge.llm.toxicity import toxicity_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -337,3 +338,11 @@ def test_texts_written_alike_are_told_apart_by_their_words(spark):
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
     scores = {r.doc_id: r.score for r in quality_scores(docs, labels, F.col("doc_id") < 80).collect()}
     assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(80, 120))
+
+
+def test_leading_axes_equal_a_full_decomposition():
+    draw = np.random.default_rng(3)
+    rows = (draw.standard_normal((300, 90)) * 0.8 ** np.arange(90)).astype(np.float32)
+    full = np.linalg.svd(rows, full_matrices=False)[2][:10].T
+    assert np.allclose(np.abs((leading_axes(rows, 10) * full).sum(axis=0)), 1, atol=1e-3)
+    assert leading_axes(rows[:4], 10).shape == (90, 4)
