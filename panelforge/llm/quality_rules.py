@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.text import BLANKS, let, text_or_empty, word_count, words
+from panelforge.llm.text import BLANKS, free_name, let, text_or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 3
 SAMPLE_ROWS = 500
 LOOKUP_WINDOWS = 32
+# A rule's least time on the sample; smaller differences between two jobs are noise.
+LEAST_SECONDS = 0.001
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -75,29 +77,25 @@ def words_in_repeats(found: Column) -> Column:
     return let(window_hashes(found), count)
 
 
-def word_measures(text: Column) -> Column:
-    """``n_words``, ``word_chars`` and ``n_repeat_words`` of a text, split once."""
-    return let(
-        words(text),
-        lambda found: F.struct(
-            F.size(found).cast("long").alias("n_words"),
-            F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
-            words_in_repeats(found).cast("long").alias("n_repeat_words"),
-        ),
-    )
-
-
-MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_words": word_count,
-    "word_chars": lambda text: F.length(F.array_join(words(text), "")).cast("long"),
+# Measures of the list of a text's words, and of the text itself.
+WORD_MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": lambda found: F.size(found).cast("long"),
+    "word_chars": lambda found: F.length(F.array_join(found, "")).cast("long"),
+    "n_repeat_words": lambda found: words_in_repeats(found).cast("long"),
+}
+TEXT_MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_symbols": lambda text: F.regexp_count(text_or_empty(text), F.lit(SYMBOLS)).cast("long"),
     "n_dup_lines": duplicate_lines,
-    "n_repeat_words": lambda text: let(words(text), words_in_repeats).cast("long"),
     "n_lines": lambda text: F.size(F.split(text_or_empty(text), "\n")).cast("long"),
     "n_capitals": lambda text: F.regexp_count(text_or_empty(text), F.lit(r"\p{Lu}")).cast("long"),
 }
 
 
+def word_measures(text: Column) -> Column:
+    """All measures of a text's words in one struct, the text split once."""
+    return let(words(text), lambda found: F.struct(*[measure(found).alias(name) for name, measure in WORD_MEASURES.items()]))
+
+
 @dataclass(frozen=True)
 class Rule:
     """``fails`` maps a function that gives a measure by name to a never-null boolean."""
@@ -119,30 +117,43 @@ RULES = (
 )
 
 
-def measured(docs: DataFrame, names: tuple[str, ...]) -> Callable[[str], Column]:
-    """Measures by name: columns of ``docs`` where listed in ``names``, else computed from the text when asked for."""
-    return lambda name: docs[name] if name in names else MEASURES[name](docs["text"])
+def measured(docs: DataFrame, names: tuple[str, ...], found: Column) -> Callable[[str], Column]:
+    """Measures by name: columns of ``docs`` where listed in ``names``, else computed when asked for, from the text or its words ``found``."""
+
+    def measure(name: str) -> Column:
+        if name in names:
+            return docs[name]
+        return WORD_MEASURES[name](found) if name in WORD_MEASURES else TEXT_MEASURES[name](docs["text"])
+
+    return measure
 
 
 def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], ready: tuple[str, ...] = (), sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Rules by rejections per second on up to ``sample_rows`` rows, most first.
 
     Each task of the sample stops reading after that many rows.  A rule is
-    timed on its second run, when its code is compiled.
+    timed on its second run, when its code is compiled, and without the time
+    that a job takes to look at the sample and do nothing.  The words are
+    split beforehand, as the rules share them.
     """
-    sample = docs.select("text", *ready).limit(sample_rows).persist()
-    measure, worth = measured(sample, ready), {}
+    found = free_name(docs, "found")
+    sample = docs.select("text", *ready, words(docs["text"]).alias(found)).limit(sample_rows).persist()
+    measure = measured(sample, ready, sample[found])
+
+    def timed(fails: Column) -> tuple[int, float]:
+        rejected = sample.agg(F.count_if(fails))
+        rejected.first()
+        began = time.perf_counter()
+        n = rejected.first()[0]
+        return n, time.perf_counter() - began
+
     try:
         sample.count()
-        for rule in rules:
-            rejected = sample.agg(F.count_if(rule.fails(measure)))
-            rejected.first()
-            began = time.perf_counter()
-            n = rejected.first()[0]
-            worth[rule.name] = n / (time.perf_counter() - began)
+        _, idle = timed(F.col(found).isNull())
+        trials = {rule.name: timed(rule.fails(measure)) for rule in rules}
     finally:
         sample.unpersist()
-    return sorted(rules, key=lambda rule: -worth[rule.name])
+    return sorted(rules, key=lambda rule: -trials[rule.name][0] / max(trials[rule.name][1] - idle, LEAST_SECONDS))
 
 
 def kept_by_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ready: tuple[str, ...] = (), sample_rows: int = SAMPLE_ROWS) -> Column:
@@ -153,10 +164,17 @@ def kept_by_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ready: tuple
     Repeated rows get equal verdicts, an empty table is fine, and other
     columns are neither read nor changed.
     """
-    verdict, measure = F.lit(True), measured(docs, ready)
-    for rule in reversed(cascade_order(docs, rules, ready, sample_rows)):
-        verdict = F.when(rule.fails(measure), False).otherwise(verdict)
-    return verdict
+    order = cascade_order(docs, rules, ready, sample_rows)
+
+    def verdict(found: Column) -> Column:
+        measure, kept = measured(docs, ready, found), F.lit(True)
+        for rule in reversed(order):
+            kept = F.when(rule.fails(measure), False).otherwise(kept)
+        return kept
+
+    # The text is split only where a rule may still ask for its words.
+    found = words(docs["text"])
+    return verdict(found) if set(WORD_MEASURES) <= set(ready) else let(found, verdict)
 
 
 def quality_report(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -168,7 +186,7 @@ def quality_report(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame
     """
     ready = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     text = F.col("text")
-    counted = docs.select("doc_id", "text", word_measures(text).alias("of_words"), *[MEASURES[name](text).alias(name) for name in ("n_symbols", "n_dup_lines")]).select("*", "of_words.*").drop("of_words")
-    measure = measured(counted, ready)
+    counted = docs.select("doc_id", "text", word_measures(text).alias("of_words"), *[TEXT_MEASURES[name](text).alias(name) for name in ("n_symbols", "n_dup_lines")]).select("*", "of_words.*").drop("of_words")
+    measure = measured(counted, ready, words(text))
     base_failed = BASE_RULES[0].fails(measure) | BASE_RULES[1].fails(measure)
     return counted.select("doc_id", *ready, base_failed.alias("base_failed"), kept_by_rules(counted, RULES, ready, sample_rows).alias("kept"))
