@@ -137,7 +137,7 @@ def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], ready: tuple[str, ..
     split beforehand, as the rules share them.
     """
     found = free_name(docs, "found")
-    sample = docs.select("text", *ready, words(docs["text"]).alias(found)).limit(sample_rows).persist()
+    sample = docs.select("text", *ready).limit(sample_rows).withColumn(found, words(F.col("text"))).persist()
     measure = measured(sample, ready, sample[found])
 
     def timed(fails: Column) -> tuple[int, float]:
