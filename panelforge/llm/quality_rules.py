@@ -137,7 +137,9 @@ def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], ready: tuple[str, ..
     split beforehand, as the rules share them.
     """
     found = free_name(docs, "found")
-    sample = docs.select("text", *ready).limit(sample_rows).withColumn(found, words(F.col("text"))).persist()
+    # Kept once without words: Spark would otherwise split all rows that its tasks offer for the sample.
+    texts = docs.select("text", *ready).limit(sample_rows).persist()
+    sample = texts.withColumn(found, words(F.col("text"))).persist()
     measure = measured(sample, ready, sample[found])
 
     def timed(fails: Column) -> tuple[int, float]:
@@ -153,6 +155,7 @@ def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], ready: tuple[str, ..
         trials = {rule.name: timed(rule.fails(measure)) for rule in rules}
     finally:
         sample.unpersist()
+        texts.unpersist()
     return sorted(rules, key=lambda rule: -trials[rule.name][0] / max(trials[rule.name][1] - idle, LEAST_SECONDS))
 
 
