@@ -1,21 +1,29 @@
 """Gap filling that keeps the row count and never changes an observed value.
 
-Every imputer learns its fill values with a grouped aggregation (partial
-aggregation on the map side, so a hot group is pre-reduced before the
-shuffle) and attaches them with a join on the group key.  Adaptive execution
-turns the join into a broadcast when the learned table is small and splits
-skewed partitions otherwise.  A gap with nothing to learn from stays null.
+What a group teaches its own gaps is computed by windows over the group, so
+several imputers in a row share one shuffle of the table.  What comes from other
+groups is learned by an aggregation and joined; ``donors`` then names the rows
+to learn from when ``df`` holds only those with gaps, so that only these
+are shuffled.  A gap with nothing to learn from stays null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import keyed_draw
 from panelforge.operators.modes import group_mode
 from panelforge.operators.ranking import add_positions
 
+# Rows of the largest group whose donors are still gathered beside each of its rows.
+ROWS_TOGETHER = 1000
+
+
+def _known(by: list[str]) -> Column:
+    """Rows without a group teach and learn nothing."""
+    return F.forall(F.array(*[F.col(c).isNotNull() for c in by]), lambda known: known)
+
 
 def impute_mean(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill each column with the mean of its observed values (one-row aggregate, broadcast)."""
@@ -39,17 +47,13 @@ def impute_period_mean(
     The mean is rounded half to even to ``digits`` (None keeps it whole).
     Without donor values the gap stays, or takes ``fallback`` when given.
     """
-    donor_mean = (
-        df.filter(F.col(period).isin(donors) & F.col(col).isNotNull())
-        .groupBy(*by)
-        .agg(F.avg(col).alias("_fill"))
-    )
-    fill = F.col("_fill") if digits is None else F.bround(F.col("_fill"), digits)
+    mean = F.avg(F.when(F.col(period).isin(donors), F.col(col))).over(Window.partitionBy(*by))
+    fill = F.when(_known(by), mean if digits is None else F.bround(mean, digits))
     if fallback is not None:
         fill = F.coalesce(fill, F.lit(float(fallback)))
-    out = df.join(donor_mean, by, "left")
-    filled = F.when(F.col(col).isNull() & F.col(period).isin(recipients), fill).otherwise(F.col(col))
-    return out.select(*[filled.alias(c) if c == col else F.col(c) for c in df.columns])
+    return df.withColumn("_fill", fill).select(
+        *[F.when(F.col(c).isNull() & F.col(period).isin(recipients), F.col("_fill")).otherwise(F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns]
+    )
 
 
 def impute_hot_deck(
@@ -64,27 +68,41 @@ def impute_hot_deck(
 ) -> DataFrame:
     """Fill each gap with a random observed value of the same group and column.
 
-    All columns are unpivoted in one pass into (key, group, column, value)
-    rows of donors and recipients.  Donors of a (group, column) are numbered
-    1..n in key order with ``add_positions`` (spread over many tasks,
-    whatever the group size).  A recipient draws ``keyed_draw(seed, column,
-    key) % n + 1`` and meets its donor in an equi-join on (group, column,
-    number): no recipient-by-donor pairs are ever formed.  The draw depends
+    Donors of a (group, column) are numbered 0..n-1 in key order, and a
+    recipient takes number ``keyed_draw(seed, column, key) % n``; the draw depends
     only on seed, column and key.  ``donor_periods`` / ``recipient_periods``
     restrict, per column, which periods give and which receive.
+
+    A group's donors are gathered beside its rows by one window.  That takes
+    the square of the group's size, so tables with a group of over
+    ROWS_TOGETHER rows find their donors by joins instead.
     """
     donor_periods = donor_periods or {}
     recipient_periods = recipient_periods or {}
-    entries = []
+    gives, needs = {}, {}
     for c in cols:
-        value = F.col(c).cast("double")
-        donor = value.isNotNull()
-        need = value.isNull()
+        gives[c], needs[c] = F.col(c).isNotNull(), F.col(c).isNull()
         if c in donor_periods:
-            donor = donor & F.col(period).isin(donor_periods[c])
+            gives[c] = gives[c] & F.col(period).isin(donor_periods[c])
         if c in recipient_periods:
-            need = need & F.col(period).isin(recipient_periods[c])
-        entries.append(F.struct(F.lit(c).alias("_col"), value.alias("_v"), donor.alias("_donor"), need.alias("_need")))
+            needs[c] = needs[c] & F.col(period).isin(recipient_periods[c])
+    largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if largest > ROWS_TOGETHER:
+        return _hot_deck_by_joins(df, cols, by, key, seed, gives, needs)
+    group = Window.partitionBy(*by).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = df.select("*", *[F.collect_list(F.when(gives[c], F.col(c).cast("double"))).over(group).alias(f"_donors_{c}") for c in cols])
+
+    def drawn(c: str) -> Column:
+        found = F.size(f"_donors_{c}")
+        can = needs[c] & (found > 0) & F.col(key).isNotNull() & _known(by)
+        return F.when(can, F.get(F.col(f"_donors_{c}"), F.pmod(keyed_draw(seed, F.lit(c), F.col(key)), found).cast("int"))).otherwise(F.col(c))
+
+    return gathered.select(*[drawn(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def _hot_deck_by_joins(df: DataFrame, cols: list[str], by: list[str], key: str, seed: int, gives: dict[str, Column], needs: dict[str, Column]) -> DataFrame:
+    """Donors and recipients as (key, group, column) rows that meet in an equi-join on the donor's number, however large the groups."""
+    entries = [F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v"), gives[c].alias("_donor"), needs[c].alias("_need")) for c in cols]
     stacked = (
         df.select(key, *by, F.explode(F.array(*entries)).alias("_e"))
         .select(key, *by, "_e._col", "_e._v", "_e._donor", "_e._need")
@@ -92,10 +110,10 @@ def impute_hot_deck(
     )
     grp = [*by, "_col"]
     donors = stacked.filter("_donor").select(key, *grp, "_v")
-    needs = stacked.filter("_need").select(key, *grp)
+    recipients = stacked.filter("_need").select(key, *grp)
     numbered = add_positions(donors, grp, [key], name="_no", few_groups=False)
     counts = numbered.groupBy(*grp).agg(F.max("_no").alias("_n"))
-    picks = needs.join(counts, grp).withColumn("_no", F.pmod(keyed_draw(seed, F.col("_col"), F.col(key)), F.col("_n")) + 1)
+    picks = recipients.join(counts, grp).withColumn("_no", F.pmod(keyed_draw(seed, F.col("_col"), F.col(key)), F.col("_n")) + 1)
     drawn = picks.join(numbered.select(*grp, "_no", F.col("_v").alias("_fill")), [*grp, "_no"]).select(
         F.col(key).alias("_key"), "_col", "_fill"
     )
@@ -104,21 +122,23 @@ def impute_hot_deck(
     return out.select(*[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) if c in cols else df[c] for c in df.columns])
 
 
-def _line_fits(df: DataFrame, col: str, period: str, by: list[str]) -> DataFrame:
-    obs = df.filter(F.col(col).isNotNull())
-    return obs.groupBy(*by).agg(
-        F.regr_slope(F.col(col), F.col(period).cast("double")).alias("_b"),
-        F.regr_intercept(F.col(col), F.col(period).cast("double")).alias("_a"),
-        F.count_distinct(period).alias("_k"),
+def _with_line(df: DataFrame, col: str, period: str, by: list[str], *more: Column) -> DataFrame:
+    """Add ``_line``, the group's least-squares line at each row's period, and ``_spans``, whether its values lie in two periods or more."""
+    group, year, seen = Window.partitionBy(*by), F.col(period).cast("double"), F.when(F.col(col).isNotNull(), F.col(period))
+    fits = df.select(
+        "*",
+        F.regr_slope(F.col(col), year).over(group).alias("_b"),
+        F.regr_intercept(F.col(col), year).over(group).alias("_a"),
+        (F.min(seen).over(group) < F.max(seen).over(group)).alias("_spans"),
+        *more,
     )
+    return fits.withColumn("_line", F.when(F.col("_spans") & _known(by), F.col("_a") + F.col("_b") * F.col(period)))
 
 
 def impute_trend(df: DataFrame, col: str, period: str, by: list[str]) -> DataFrame:
     """Fill from each group's least-squares line on period, extrapolating freely; needs two periods."""
-    fits = _line_fits(df, col, period, by)
-    trend = F.when(F.col("_k") >= 2, F.col("_a") + F.col("_b") * F.col(period))
-    out = df.join(fits, by, "left")
-    return out.select(*[F.coalesce(F.col(c), trend).alias(c) if c == col else F.col(c) for c in df.columns])
+    out = _with_line(df, col, period, by)
+    return out.select(*[F.coalesce(F.col(c), F.col("_line")).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 def impute_trend_fit_periods(df: DataFrame, col: str, period: str, fit_periods: list[int]) -> DataFrame:
@@ -135,26 +155,19 @@ def impute_trend_fit_periods(df: DataFrame, col: str, period: str, fit_periods:
 
 
 def impute_trend_or_median(df: DataFrame, col: str, period: str, by: list[str]) -> DataFrame:
-    """Group line when values span two or more periods; the group median when they span one.
-
-    The median is only taken for groups whose values all lie in one period,
-    so its buffer holds one period's values of one group.
-    """
-    fits = _line_fits(df, col, period, by)
-    single = fits.filter(F.col("_k") == 1).select(*by)
-    medians = df.filter(F.col(col).isNotNull()).join(single, by, "left_semi").groupBy(*by).agg(F.median(col).alias("_med"))
-    fill = F.when(F.col("_k") >= 2, F.col("_a") + F.col("_b") * F.col(period)).when(F.col("_k") == 1, F.col("_med"))
-    out = df.join(fits, by, "left").join(medians, by, "left")
+    """Group line when values span two or more periods; the group median when they span one."""
+    out = _with_line(df, col, period, by, F.median(col).over(Window.partitionBy(*by)).alias("_median"))
+    fill = F.coalesce("_line", F.when(~F.col("_spans") & _known(by), F.col("_median")))
     return out.select(*[F.coalesce(F.col(c), fill).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
-def impute_neighbor_mean(df: DataFrame, col: str, entity: str, period: str, neighbors: DataFrame) -> DataFrame:
+def impute_neighbor_mean(df: DataFrame, col: str, entity: str, period: str, neighbors: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Fill target entities' gaps with the mean of their neighbours' values in the same period.
 
     ``neighbors`` holds (target, neighbor) pairs.  Neighbours without a value
     are skipped; with none the gap stays.
     """
-    vals = df.filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), F.col(period).alias("_p"), F.col(col).alias("_v"))
+    vals = (donors or df).filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), F.col(period).alias("_p"), F.col(col).alias("_v"))
     means = (
         neighbors.select("target", "neighbor")
         .join(vals, "neighbor")
@@ -165,13 +178,13 @@ def impute_neighbor_mean(df: DataFrame, col: str, entity: str, period: str, neig
     return out.select(*[F.coalesce(F.col(c), F.col("_fill")).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
-def impute_neighbor_mode(df: DataFrame, col: str, entity: str, period: str, neighbors: DataFrame) -> DataFrame:
+def impute_neighbor_mode(df: DataFrame, col: str, entity: str, period: str, neighbors: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Fill target entities' gaps with their neighbours' most frequent value in the same period.
 
     ``neighbors`` holds (target, neighbor, rank); a tie goes to the value held
     by the nearest neighbour among the tied values.
     """
-    vals = df.filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), F.col(period).alias("_p"), F.col(col).alias("_v"))
+    vals = (donors or df).filter(F.col(col).isNotNull()).select(F.col(entity).alias("neighbor"), F.col(period).alias("_p"), F.col(col).alias("_v"))
     counted = (
         neighbors.select("target", "neighbor", "rank")
         .join(vals, "neighbor")
@@ -185,8 +198,8 @@ def impute_neighbor_mode(df: DataFrame, col: str, entity: str, period: str, neig
     return out.select(*[F.coalesce(F.col(c), F.col("_fill")).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
-def impute_group_mode(df: DataFrame, col: str, by: list[str], first_order: list[str]) -> DataFrame:
+def impute_group_mode(df: DataFrame, col: str, by: list[str], first_order: list[str], donors: DataFrame | None = None) -> DataFrame:
     """Fill with the group's own most frequent value (ties to the first seen)."""
-    modes = group_mode(df, by, col, first_order).select(*by, F.col("mode").alias("_fill"))
+    modes = group_mode(donors or df, by, col, first_order).select(*by, F.col("mode").alias("_fill"))
     out = df.join(modes, by, "left")
     return out.select(*[F.coalesce(F.col(c), F.col("_fill")).alias(c) if c == col else F.col(c) for c in df.columns])
