@@ -6,10 +6,10 @@ table, the training side of a split and the test side.  The steps run
 in a fixed order because later ones read earlier fills (the neighbour search
 uses the filled gasoline price).
 
-Every step is a grouped aggregation joined back on its key, so the plan grows
-with the number of steps; it is written to the session's checkpoint folder
-twice along the way, which cuts the lineage and lets a lost executor recover
-from the last written stage instead of from the raw files.
+All fills that a zone's own rows give are made after one shuffle by zone and
+written once to the session's checkpoint folder.  What remains reads
+that stage: values of the whole table are small and broadcast, and only rows that
+still lack trucks or party are joined with what neighbouring zones give.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from panelforge.config import cut_lineage, run_folder
 from panelforge.jobs.neighbors import neighbors_of
 from panelforge.operators import impute as I
 from panelforge.operators import profile as P
-from panelforge.operators.split import stratified_split as split_stratified
+from panelforge.operators.split import with_split
 from panelforge.sources.panel import current_panel
 from panelforge.sources.tables import csv_sink, write_table
 
@@ -83,17 +83,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df, "clean")
 
 
-def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
-    """The cleaned panel: one row per input row, observed values unchanged, truck totals dropped."""
-    df = I.impute_trend_fit_periods(panel, "fuel_economy", S.PERIOD, list(recipe.fuel_fit_periods))
-    df = I.impute_mean(df, ["incentives"])
-    df = I.impute_period_mean(
-        df, "metro_committees", [S.ENTITY], S.PERIOD, list(recipe.committee_donors), list(recipe.committee_recipients)
-    )
+def _filled_within_zones(panel: DataFrame, recipe: Recipe) -> DataFrame:
+    """The fills that need no rows but the zone's own."""
     # One hot-deck pass fills the seven survey columns (any year) and devharm
     # and regulate (their recipient years, from their donor years).
     df = I.impute_hot_deck(
-        df,
+        panel.drop("total", "trucks_share"),
         [*S.SURVEY_HOT_DECK, "devharm", "regulate"],
         [S.ENTITY],
         S.ROW_ID,
@@ -102,20 +97,33 @@ def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
         donor_periods={"devharm": list(recipe.devharm_donors), "regulate": list(recipe.regulate_donors)},
         recipient_periods={"devharm": list(recipe.survey_recipients), "regulate": list(recipe.survey_recipients)},
     )
-    df = _cut(df)
+    df = I.impute_period_mean(
+        df, "metro_committees", [S.ENTITY], S.PERIOD, list(recipe.committee_donors), list(recipe.committee_recipients)
+    )
     df = _trend(df, "gasoline_price_per_gallon", recipe.gasoline)
-    df = _trend(df, "trucks", recipe.trucks)
-    df = _cut(df)
-    truck_neighbors = neighbors_of(df, "trucks", recipe.neighbor_year, recipe.neighbors)
-    df = I.impute_neighbor_mean(df, "trucks", S.ENTITY, S.PERIOD, truck_neighbors)
-    party_neighbors = neighbors_of(df, S.PARTY, recipe.neighbor_year, recipe.neighbors)
-    if recipe.party_neighbors_first:
-        df = I.impute_neighbor_mode(df, S.PARTY, S.ENTITY, S.PERIOD, party_neighbors)
-        df = I.impute_group_mode(df, S.PARTY, [S.ENTITY], [S.PERIOD, S.ROW_ID])
-    else:
-        df = I.impute_group_mode(df, S.PARTY, [S.ENTITY], [S.PERIOD, S.ROW_ID])
-        df = I.impute_neighbor_mode(df, S.PARTY, S.ENTITY, S.PERIOD, party_neighbors)
-    return df.select(*S.CLEAN_COLUMNS)
+    return _trend(df, "trucks", recipe.trucks)
+
+
+def _filled_from_others(df: DataFrame, recipe: Recipe) -> DataFrame:
+    """The fills that look beyond the zone; ``df`` is read several times."""
+    truck_neighbors, party_neighbors = (neighbors_of(df, col, recipe.neighbor_year, recipe.neighbors) for col in ("trucks", S.PARTY))
+    df = I.impute_trend_fit_periods(df, "fuel_economy", S.PERIOD, list(recipe.fuel_fit_periods))
+    df = I.impute_mean(df, ["incentives"])
+    lacks = F.col("trucks").isNull() | F.col(S.PARTY).isNull()
+    whole, gaps = df.filter(~lacks), df.filter(lacks)
+    gaps = I.impute_neighbor_mean(gaps, "trucks", S.ENTITY, S.PERIOD, truck_neighbors, donors=df)
+    for from_neighbors in (recipe.party_neighbors_first, not recipe.party_neighbors_first):
+        donors = whole.unionByName(gaps)
+        if from_neighbors:
+            gaps = I.impute_neighbor_mode(gaps, S.PARTY, S.ENTITY, S.PERIOD, party_neighbors, donors=donors)
+        else:
+            gaps = I.impute_group_mode(gaps, S.PARTY, [S.ENTITY], [S.PERIOD, S.ROW_ID], donors=donors)
+    return whole.unionByName(gaps).select(*S.CLEAN_COLUMNS)
+
+
+def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
+    """The cleaned panel: one row per input row, observed values unchanged, truck totals dropped."""
+    return _filled_from_others(_cut(_filled_within_zones(panel, recipe)), recipe)
 
 
 def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,14 +142,16 @@ def clean_splits(spark: SparkSession, tables_dir: str, proportion: float = 0.7,
     neither sees the other's values.  Both sides are written as tables and as
     headed CSV; the result is both sides with their ``split`` label.
     """
-    panel = current_panel(spark, tables_dir)
-    labels = split_stratified(panel, S.ENTITY, S.ROW_ID, proportion, seed).select(S.ROW_ID, "split")
-    labelled = _cut(panel.join(labels, S.ROW_ID))
+    labelled = with_split(current_panel(spark, tables_dir), S.ENTITY, S.ROW_ID, proportion, seed)
+    recipes = {"train": TRAINING_SIDE, "test": TEST_SIDE}
+    # Written together, both sides share the shuffle by zone that splits them.
+    own = [_filled_within_zones(labelled.filter(F.col("split") == side), recipe) for side, recipe in recipes.items()]
+    filled = _cut(own[0].unionByName(own[1]))
     folder = run_folder(spark, "clean_splits")
     sides = []
-    for side, recipe in (("train", TRAINING_SIDE), ("test", TEST_SIDE)):
-        rows = labelled.filter(F.col("split") == side).drop("split")
-        cleaned = clean(rows, recipe).withColumn("split", F.lit(side))
+    for side, recipe in recipes.items():
+        rows = filled.filter(F.col("split") == side).drop("split")
+        cleaned = _filled_from_others(rows, recipe).withColumn("split", F.lit(side))
         table = write_table(cleaned, os.path.join(folder, side, "table"), partition_by=[S.PERIOD])
         written = spark.read.parquet(table).select("split", *S.CLEAN_COLUMNS)
         csv_sink(written, os.path.join(folder, side, "csv"))

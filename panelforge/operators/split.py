@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import keyed_draw
@@ -40,3 +40,10 @@ def stratified_split(df: DataFrame, by: str, key: str, ratio: float = 0.7, seed:
     return ranked.join(sizes, by).select(
         key, by, F.when(F.col("_pos") <= _quota("_m", ratio), F.lit("train")).otherwise(F.lit("test")).alias("split")
     )
+
+
+def with_split(df: DataFrame, by: str, key: str, ratio: float = 0.7, seed: int = 123) -> DataFrame:
+    """The rows with the ``split`` that ``stratified_split`` gives them, for strata of few rows: one shuffle by stratum does it all."""
+    stratum = Window.partitionBy(by)
+    ranked = df.withColumn("_draw", keyed_draw(seed, F.col(key))).select("*", F.count(F.lit(1)).over(stratum).alias("_m"), F.row_number().over(stratum.orderBy("_draw", key)).alias("_pos"))
+    return ranked.select(*df.columns, F.when(F.col("_pos") <= _quota("_m", ratio), F.lit("train")).otherwise(F.lit("test")).alias("split"))

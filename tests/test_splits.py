@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelforge.operators.split import random_split, stratified_split
+from panelforge.operators.split import random_split, stratified_split, with_split
 
 
 def _panel(spark):
@@ -45,3 +45,9 @@ def test_split_sizes_on_real_tables(spark, data_dir):
     sizes = strat.groupby("zone").size()
     train = strat[strat["split"] == "train"].groupby("zone").size().reindex(sizes.index, fill_value=0)
     assert all(train[z] == (7 * m) // 10 for z, m in sizes.items())
+
+
+def test_split_beside_the_rows_equals_the_split_by_positions(spark):
+    df = spark.createDataFrame([(k, f"z{k % 6}") for k in range(100)], "k int, zone string")
+    beside = with_split(df, "zone", "k", 0.7, 123)
+    assert sorted(beside.select("k", "split").collect()) == sorted(stratified_split(df, "zone", "k", 0.7, 123).select("k", "split").collect())
