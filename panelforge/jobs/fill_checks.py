@@ -22,10 +22,13 @@ FILLED = (ONE_LINE, MEAN, *ZONE_LINES, *S.SURVEY_HOT_DECK)
 
 def _cells(panel: DataFrame) -> DataFrame:
     """Count, mean and squared deviations of each measure's values per year of a zone, or of all zones where the fill knows none."""
-    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.lit(c in (ONE_LINE, MEAN)).alias("shared"), F.col(c).alias("value")) for c in FILLED])
-    cells = panel.select(S.ENTITY, F.col(S.PERIOD).alias("year"), F.inline(values)).where("value is not null")
-    scope = F.when(~F.col("shared"), F.col(S.ENTITY)).alias("scope")
-    return cells.groupBy("measure", scope, "year").agg(F.count("*").alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("*")).alias("spread"))
+    found = []
+    # Rows are dealt out by zone before they are unfolded into one row per measure, so the longer table is never shuffled.
+    for measures, scope, rows in (((ONE_LINE, MEAN), F.lit(None).cast("string"), panel), ((*ZONE_LINES, *S.SURVEY_HOT_DECK), F.col(S.ENTITY), panel.repartition(S.ENTITY))):
+        values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in measures])
+        cells = rows.select(scope.alias("scope"), F.col(S.PERIOD).alias("year"), F.inline(values)).where("value is not null")
+        found.append(cells.groupBy("measure", "scope", "year").agg(F.count("*").alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("*")).alias("spread")))
+    return found[0].unionByName(found[1])
 
 
 def _line_errors(cells: DataFrame, fit_periods: tuple[int, ...]) -> tuple[Column, Column, DataFrame]:

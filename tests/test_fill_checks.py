@@ -8,6 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from panelforge import schema as S
+from panelforge.jobs import fill_checks
 from panelforge.jobs.fill_checks import FILLED, MEAN, ONE_LINE, ZONE_LINES, fill_accuracy, fill_errors
 from panelforge.sources.panel import current_panel
 
@@ -59,3 +60,9 @@ def test_measures_without_values_have_no_error(spark, small_dir):
     assert all((r.n_observed, r.n_filled, r.rmse, r.baseline_rmse) == (0, 0, None, None) for r in found)
     one = current_panel(spark, small_dir).where(f"{S.TARGET} is not null and incentives is not null").limit(1)
     assert {r.n_filled for r in fill_errors(one).collect()} == {0}
+
+
+def test_cells_of_a_zone_are_counted_without_shuffling_a_row_per_measure(spark, small_dir):
+    plan = fill_checks._cells(current_panel(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    # One such shuffle is left, for the two measures that are summed over all zones before it.
+    assert plan.count("Exchange hashpartitioning(measure") == 1
