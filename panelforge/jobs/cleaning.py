@@ -26,7 +26,7 @@ from panelforge.jobs.neighbors import neighbors_of
 from panelforge.operators import impute as I
 from panelforge.operators import profile as P
 from panelforge.operators.split import with_split
-from panelforge.sources.panel import current_panel
+from panelforge.sources.panel import current_panel, current_panel_by_entity, load_delivered
 from panelforge.sources.tables import csv_sink, write_table
 
 YEARS_2018_2023 = (2018, 2019, 2020, 2021, 2022, 2023)
@@ -83,7 +83,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df, "clean")
 
 
-def _filled_within_zones(panel: DataFrame, recipe: Recipe) -> DataFrame:
+def _most_rows(spark: SparkSession, tables_dir: str) -> int:
+    """Rows that a zone of the current panel has at most: those delivered for it."""
+    return I.largest_group(load_delivered(spark, tables_dir), [S.ENTITY])
+
+
+def _filled_within_zones(panel: DataFrame, recipe: Recipe, most_rows: int | None = None) -> DataFrame:
     """The fills that need no rows but the zone's own."""
     # One hot-deck pass fills the seven survey columns (any year) and devharm
     # and regulate (their recipient years, from their donor years).
@@ -96,6 +101,7 @@ def _filled_within_zones(panel: DataFrame, recipe: Recipe) -> DataFrame:
         period=S.PERIOD,
         donor_periods={"devharm": list(recipe.devharm_donors), "regulate": list(recipe.regulate_donors)},
         recipient_periods={"devharm": list(recipe.survey_recipients), "regulate": list(recipe.survey_recipients)},
+        largest=most_rows,
     )
     df = I.impute_period_mean(
         df, "metro_committees", [S.ENTITY], S.PERIOD, list(recipe.committee_donors), list(recipe.committee_recipients)
@@ -121,14 +127,22 @@ def _filled_from_others(df: DataFrame, recipe: Recipe) -> DataFrame:
     return whole.unionByName(gaps).select(*S.CLEAN_COLUMNS)
 
 
-def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE) -> DataFrame:
-    """The cleaned panel: one row per input row, observed values unchanged, truck totals dropped."""
-    return _filled_from_others(_cut(_filled_within_zones(panel, recipe)), recipe)
+def clean(panel: DataFrame, recipe: Recipe = WHOLE_TABLE, most_rows: int | None = None) -> DataFrame:
+    """The cleaned panel: one row per input row, observed values unchanged, truck totals dropped.
+
+    ``most_rows`` saves counting the rows of every zone, if it is known how many they are at most.
+    """
+    return _filled_from_others(_cut(_filled_within_zones(panel, recipe, most_rows)), recipe)
+
+
+def cleaned_current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current panel after the whole-table recipe."""
+    return clean(current_panel_by_entity(spark, tables_dir), WHOLE_TABLE, _most_rows(spark, tables_dir))
 
 
 def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the whole current panel; write it as a Parquet table and as headed CSV."""
-    cleaned = clean(current_panel(spark, tables_dir), WHOLE_TABLE)
+    cleaned = cleaned_current_panel(spark, tables_dir)
     folder = run_folder(spark, "clean_panel")
     table = write_table(cleaned, os.path.join(folder, "table"), partition_by=[S.PERIOD])
     csv_sink(spark.read.parquet(table).select(*S.CLEAN_COLUMNS), os.path.join(folder, "csv"))
@@ -161,7 +175,7 @@ def clean_splits(spark: SparkSession, tables_dir: str, proportion: float = 0.7,
 
 def cleaned_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells per column after the whole-table recipe: which gaps it closes and which stay."""
-    return P.null_profile(clean(current_panel(spark, tables_dir), WHOLE_TABLE))
+    return P.null_profile(cleaned_current_panel(spark, tables_dir))
 
 
 def filled_trend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

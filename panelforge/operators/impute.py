@@ -25,6 +25,11 @@ def _known(by: list[str]) -> Column:
     return F.forall(F.array(*[F.col(c).isNotNull() for c in by]), lambda known: known)
 
 
+def largest_group(df: DataFrame, by: list[str]) -> int:
+    """Rows of the largest group."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+
+
 def impute_mean(df: DataFrame, cols: list[str]) -> DataFrame:
     """Fill each column with the mean of its observed values (one-row aggregate, broadcast)."""
     means = df.agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
@@ -65,6 +70,7 @@ def impute_hot_deck(
     period: str | None = None,
     donor_periods: dict[str, list[int]] | None = None,
     recipient_periods: dict[str, list[int]] | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Fill each gap with a random observed value of the same group and column.
 
@@ -75,7 +81,8 @@ def impute_hot_deck(
 
     A group's donors are gathered beside its rows by one window.  That takes
     the square of the group's size, so tables with a group of over
-    ROWS_TOGETHER rows find their donors by joins instead.
+    ROWS_TOGETHER rows find their donors by joins instead.  Groups are counted
+    for that, unless ``largest`` says how many rows they have at most.
     """
     donor_periods = donor_periods or {}
     recipient_periods = recipient_periods or {}
@@ -86,7 +93,8 @@ def impute_hot_deck(
             gives[c] = gives[c] & F.col(period).isin(donor_periods[c])
         if c in recipient_periods:
             needs[c] = needs[c] & F.col(period).isin(recipient_periods[c])
-    largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if largest is None:
+        largest = largest_group(df, by)
     if largest > ROWS_TOGETHER:
         return _hot_deck_by_joins(df, cols, by, key, seed, gives, needs)
     group = Window.partitionBy(*by).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
