@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from panelforge.jobs.neighbors import neighbors_of
 from panelforge.operators import impute as I
 from panelforge.operators import profile as P
 from panelforge.operators.split import with_split
-from panelforge.sources.panel import current_panel, current_panel_by_entity, load_delivered
+from panelforge.sources.panel import current_panel_by_entity, load_delivered
 from panelforge.sources.tables import csv_sink, write_table
 
 YEARS_2018_2023 = (2018, 2019, 2020, 2021, 2022, 2023)
@@ -110,6 +111,17 @@ def _filled_within_zones(panel: DataFrame, recipe: Recipe, most_rows: int | None
     return _trend(df, "trucks", recipe.trucks)
 
 
+def _sides_filled_within_zones(labelled: DataFrame, recipes: dict[str, Recipe], most_rows: int | None = None) -> DataFrame:
+    """Each ``split`` filled by its own recipe; the sides share the shuffle by zone that splits them.
+
+    New names for the columns are needed for that: a union keeps its first side's
+    columns as they are down to the scan, which makes that side's plan differ.
+    """
+    own = [_filled_within_zones(labelled.filter(F.col("split") == side), recipe, most_rows) for side, recipe in recipes.items()]
+    named = [side.select(*[F.col(c).alias(c) for c in side.columns]) for side in own]
+    return reduce(DataFrame.unionByName, named)
+
+
 def _filled_from_others(df: DataFrame, recipe: Recipe) -> DataFrame:
     """The fills that look beyond the zone; ``df`` is read several times."""
     truck_neighbors, party_neighbors = (neighbors_of(df, col, recipe.neighbor_year, recipe.neighbors) for col in ("trucks", S.PARTY))
@@ -156,11 +168,9 @@ def clean_splits(spark: SparkSession, tables_dir: str, proportion: float = 0.7,
     neither sees the other's values.  Both sides are written as tables and as
     headed CSV; the result is both sides with their ``split`` label.
     """
-    labelled = with_split(current_panel(spark, tables_dir), S.ENTITY, S.ROW_ID, proportion, seed)
+    labelled = with_split(current_panel_by_entity(spark, tables_dir), S.ENTITY, S.ROW_ID, proportion, seed)
     recipes = {"train": TRAINING_SIDE, "test": TEST_SIDE}
-    # Written together, both sides share the shuffle by zone that splits them.
-    own = [_filled_within_zones(labelled.filter(F.col("split") == side), recipe) for side, recipe in recipes.items()]
-    filled = _cut(own[0].unionByName(own[1]))
+    filled = _cut(_sides_filled_within_zones(labelled, recipes, _most_rows(spark, tables_dir)))
     folder = run_folder(spark, "clean_splits")
     sides = []
     for side, recipe in recipes.items():
