@@ -45,7 +45,21 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     members = cut_lineage(members, "members")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", key)).alias("first"))
     others = members.join(first.select(F.col("first")[key].alias(key)), key, "left_anti").select(key)
-    return keyed.join(others, key, "left_anti").select(docs.columns)
+    return without_rows(keyed, key, others).select(docs.columns)
+
+
+def without_rows(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``key`` is not among those of ``dropped``.
+
+    Keys come from monotonically_increasing_id.  The dropped ones are sent to
+    the rows as bitmaps, about one bit for each row, so no text is shuffled.
+    """
+    marks, place = free_name(keyed, "marks"), F.bitmap_bit_position(F.col(key))
+    bits = dropped.groupBy(F.bitmap_bucket_number(F.col(key)).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    bits = F.broadcast(bits.select(F.struct("bucket", "bits").alias(marks)))
+    marked = keyed.join(bits, F.bitmap_bucket_number(F.col(key)) == F.col(marks)["bucket"], "left")
+    byte = F.conv(F.hex(F.substring(F.col(marks)["bits"], (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return marked.where(F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 0).drop(marks)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -112,6 +112,21 @@ def test_one_row_of_each_group_of_copies_stays_whatever_its_id(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, a), (5, b), (7, c), rows[-1]])
 
 
+def test_copies_are_dropped_without_shuffling_texts(spark, capsys):
+    rows = [(i, prose(100 + i % 50, 60)) for i in range(400)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(7), "")
+        kept.explain("formatted")
+        plan = capsys.readouterr().out
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert shuffled and not any("text#" in columns for columns in shuffled)
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_contained_items_match_shingle_sets(spark, docs, nothing):
     hidden = " ".join(prose(1, 30_000).split()[20_000:20_040])
     changed = " ".join([*prose(3, 90).split()[:30], "unlike", "words"])
