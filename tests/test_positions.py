@@ -39,3 +39,14 @@ def test_selection_rounds_find_exact_order_statistics(spark):
     assert np.allclose([out["h"][f"q_{i}"] for i in range(7)], np.percentile(heavy, probs), rtol=1e-12)
     assert [out["one"][f"q_{i}"] for i in range(7)] == [7.0] * 7
     assert out["two"]["q_3"] == 2.0 and out["two"]["n"] == 2
+
+
+def test_quantiles_of_counted_values_equal_those_of_all_values(spark):
+    draw = np.random.default_rng(5)
+    values, times = np.append(draw.normal(size=400), 0.5), np.append(draw.integers(1, 9, 400), 3000)
+    counted = spark.createDataFrame([("a", float(v), int(n)) for v, n in zip(values, times, strict=True)], "g string, value double, n long")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    for gather in (50, 20_000):
+        found = exact_quantiles(counted, ["g"], probs, bins=4, gather=gather, times="n").first()
+        assert found["n"] == times.sum()
+        assert np.allclose([found[f"q_{i}"] for i in range(len(probs))], np.quantile(np.repeat(values, times), probs))
